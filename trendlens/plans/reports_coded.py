@@ -46,12 +46,13 @@ def _repeat_ids(collected_pairs: F.Column) -> F.Column:
 
 # Rows equal on every ordering key (a repeated load with one field blanked,
 # say) are told apart by their remaining fields, so results are repeatable.
-ROW_TIE_BREAK = [
-    F.col("title").asc_nulls_last(),
-    F.col("description").asc_nulls_last(),
-    F.col("likes").desc_nulls_last(),
-    F.col("dislikes").desc_nulls_last(),
-]
+def row_tie_break() -> list[F.Column]:
+    return [
+        F.col("title").asc_nulls_last(),
+        F.col("description").asc_nulls_last(),
+        F.col("likes").desc_nulls_last(),
+        F.col("dislikes").desc_nulls_last(),
+    ]
 
 
 # ---------------------------------------------------------------- report 1
@@ -77,7 +78,7 @@ def top_videos_by_appearances(snapshots: DataFrame, n: int = 10) -> DataFrame:
             F.col("views").desc_nulls_last(),
             F.asc("country"),
             F.desc("ingested_at"),
-            *ROW_TIE_BREAK,
+            *row_tie_break(),
         ],
     ).select(
         "video_id",

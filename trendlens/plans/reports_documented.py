@@ -25,7 +25,7 @@ from trendlens.functions.dates import iso, slice_start
 from trendlens.functions.ordering import desc_long, sorted_struct_array
 from trendlens.functions.tags import tag_items
 from trendlens.operators.picking import pick_first, rank_rows, top_k, top_k_per_group
-from trendlens.plans.reports_coded import ROW_TIE_BREAK, _channel_day_report, like_ratio
+from trendlens.plans.reports_coded import row_tie_break, _channel_day_report, like_ratio
 from trendlens.sources.categories import category_dimension, name_categories
 from trendlens.sources.snapshots import (
     CATEGORY_DIMENSION_SQL,
@@ -66,7 +66,7 @@ def top_videos_by_days(snapshots: DataFrame, n: int = 10) -> DataFrame:
     per_day = pick_first(
         rows,
         ["video_id", "day"],
-        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *ROW_TIE_BREAK],
+        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *row_tie_break()],
     )
     element, finish = sorted_struct_array(
         [F.col("day")],
@@ -135,21 +135,20 @@ def slice_gains(
     hash aggregations, so a hot key is combined map-side.
     """
     with_slice = valid.withColumn("start", slice_start("day", anchor, days))
-    daily = with_slice.groupBy(*keys, "start", "video_id", "day").agg(
-        F.max("views").alias("views"), F.min("country").alias("country")
-    )
+    country = [] if "country" in keys else [F.min("country").alias("country")]
+    daily = with_slice.groupBy(*keys, "start", "video_id", "day").agg(F.max("views").alias("views"), *country)
     has_views = F.col("views").isNotNull()
     per_video = daily.groupBy(*keys, "start", "video_id").agg(
         F.count("views").alias("value_days"),
         F.max(F.when(has_views, F.struct("day", "views"))).alias("last"),
         F.min(F.when(has_views, F.struct("day", "views"))).alias("first"),
-        F.min("country").alias("country"),
+        *country,
     )
     return per_video.filter(F.col("value_days") >= 2).select(
         *keys,
         "start",
         "video_id",
-        "country",
+        *([] if "country" in keys else ["country"]),
         (F.col("last.views") - F.col("first.views")).alias("gain"),
     )
 
@@ -353,7 +352,7 @@ def latest_per_video(valid: DataFrame) -> DataFrame:
     return pick_first(
         valid,
         ["video_id"],
-        [F.desc("day"), F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *ROW_TIE_BREAK],
+        [F.desc("day"), F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *row_tie_break()],
     )
 
 
