@@ -45,3 +45,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder before running this job"
     )
+
+
+def job_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for a job's files under the shared checkpoint folder.
+
+    ``trendlens.output.dir``, when set, is used as the parent instead.
+    """
+    import uuid
+
+    parent = spark.conf.get("trendlens.output.dir", None) or checkpoint_dir(spark)
+    return parent.rstrip("/") + f"/trendlens-{purpose}-{uuid.uuid4().hex}"
