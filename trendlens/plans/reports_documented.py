@@ -122,22 +122,20 @@ FROM top t JOIN hist h USING (video_id)
 # ---------------------------------------------------------------- report 2
 
 
-def slice_gains(
-    valid: DataFrame, keys: list[str], anchor: Column, days: int = 7
-) -> DataFrame:
-    """Per ``keys``, slice and video: new views gained within the slice.
+def daily_slice_values(valid: DataFrame, keys: list[str], anchor: Column, days: int = 7) -> DataFrame:
+    """Greatest views per ``keys``, slice, video and day (countries collapse).
 
-    Views per ``keys``, video and day are the greatest non-null value over
-    that day's rows (countries collapse). A video counts in a slice when it
-    has such values on two or more days there; its gain is the value on its
-    last such day minus that on its first, negatives kept. Also returns the
-    least country among all of the video's slice rows. Both levels are plain
-    hash aggregations, so a hot key is combined map-side.
+    Also keeps the least country of the day's rows unless ``country`` is a key.
     """
     with_slice = valid.withColumn("start", slice_start("day", anchor, days))
     country = [] if "country" in keys else [F.min("country").alias("country")]
-    daily = with_slice.groupBy(*keys, "start", "video_id", "day").agg(F.max("views").alias("views"), *country)
+    return with_slice.groupBy(*keys, "start", "video_id", "day").agg(F.max("views").alias("views"), *country)
+
+
+def gains_from_daily(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``, slice and video: last minus first daily views, for videos with 2+ such days."""
     has_views = F.col("views").isNotNull()
+    country = [] if "country" in keys else [F.min("country").alias("country")]
     per_video = daily.groupBy(*keys, "start", "video_id").agg(
         F.count("views").alias("value_days"),
         F.max(F.when(has_views, F.struct("day", "views"))).alias("last"),
@@ -153,21 +151,21 @@ def slice_gains(
     )
 
 
-def weekly_top_category(
-    snapshots: DataFrame,
-    category_lists: DataFrame,
-    days: int = 7,
-    anchor: dt.date | str | None = None,
-) -> DataFrame:
-    """Per ``days``-long slice, the category with the greatest summed view gain.
+def slice_gains(valid: DataFrame, keys: list[str], anchor: Column, days: int = 7) -> DataFrame:
+    """Per ``keys``, slice and video: new views gained within the slice.
 
-    Ties go to the least category id. Only videos seen on two or more days of
-    the slice count; the name comes from the list of the least country among
-    the counted videos' rows in the slice.
+    Views per ``keys``, video and day are the greatest non-null value over
+    that day's rows (countries collapse). A video counts in a slice when it
+    has such values on two or more days there; its gain is the value on its
+    last such day minus that on its first, negatives kept. Also returns the
+    least country among all of the video's slice rows. Both levels are plain
+    hash aggregations, so a hot key is combined map-side.
     """
-    v = valid_snapshots(snapshots)
-    anchor_col = anchor_column(v, anchor)
-    gains = slice_gains(v.filter(F.col("category_id").isNotNull()), ["category_id"], anchor_col, days)
+    return gains_from_daily(daily_slice_values(valid, keys, anchor, days), keys)
+
+
+def weekly_winners(gains: DataFrame, dimension: DataFrame, days: int = 7) -> DataFrame:
+    """Per slice, the category with the greatest summed gain, named, with its video ids."""
     per_category = gains.groupBy("start", "category_id").agg(
         F.count(F.lit(1)).alias("number_of_videos"),
         F.sum("gain").alias("total_views"),
@@ -182,7 +180,7 @@ def weekly_top_category(
         .groupBy("start", "category_id")
         .agg(F.sort_array(F.collect_list("video_id")).alias("video_ids"))
     )
-    named = name_categories(winners.join(ids, ["start", "category_id"]), category_dimension(category_lists))
+    named = name_categories(winners.join(ids, ["start", "category_id"]), dimension)
     return named.select(
         iso("start").alias("start_date"),
         iso(F.date_add("start", days - 1)).alias("end_date"),
@@ -194,6 +192,24 @@ def weekly_top_category(
     )
 
 
+def weekly_top_category(
+    snapshots: DataFrame,
+    category_lists: DataFrame,
+    days: int = 7,
+    anchor: dt.date | str | None = None,
+) -> DataFrame:
+    """Per ``days``-long slice, the category with the greatest summed view gain.
+
+    Ties go to the least category id. Only videos seen on two or more days of
+    the slice count; the name comes from the list of the least country among
+    the counted videos' rows in the slice.
+    """
+    v = valid_snapshots(snapshots)
+    anchor_col = anchor_column(v, anchor)
+    gains = slice_gains(v.filter(F.col("category_id").isNotNull()), ["category_id"], anchor_col, days)
+    return weekly_winners(gains, category_dimension(category_lists), days)
+
+
 def _slice_gains_sql(keys: str, anchor_sql: str, days: int, extra_filter: str = "TRUE") -> str:
     """Reference SQL (DuckDB) for per-video slice gains as CTEs ``daily`` and ``gains``."""
     return f"""

@@ -42,6 +42,9 @@ CSV_COLUMNS = [
 ]
 COUNTER_COLUMNS = ["views", "likes", "dislikes", "comment_count"]
 
+# The delivered-file schema, for readers that must declare it (streams).
+CSV_BATCH_SCHEMA = "batch_id bigint, path string, delivered_at timestamp, content string"
+
 REASON_FIELD_COUNT = "field count differs from header"
 REASON_EMPTY_VIDEO_ID = "empty video_id"
 REASON_BAD_DATE = "trending_date is not a yy.dd.MM date"

@@ -33,6 +33,13 @@ SNAPSHOT_COLUMNS = [
 
 COUNTERS = ["views", "likes", "dislikes", "comment_count"]
 
+# The loaded snapshot schema, for readers that must declare it (streams).
+SNAPSHOT_SCHEMA = (
+    "video_id string, trending_date string, title string, channel_title string, category_id int, "
+    "tags string, views bigint, likes bigint, dislikes bigint, comment_count bigint, "
+    "description string, source_file string, ingested_at timestamp"
+)
+
 
 def with_derived(df: DataFrame) -> DataFrame:
     """Add ``day`` (parsed list day or null) and ``country`` (from ``source_file``)."""
