@@ -105,15 +105,17 @@ def _decimal(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_name))
 
 
-def typed_records(files: DataFrame) -> DataFrame:
+def typed_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per data record with its reason, typed columns and provenance.
 
-    ``record_no`` is the 1-based position of the record after the header.
+    ``record_no`` is the 1-based position of the record after the header;
+    columns named in ``keep`` are carried over from the file row.
     """
     records = files.select(
         "batch_id",
         "path",
         "header",
+        *keep,
         F.posexplode("records").alias("record_no", "fields"),
     )
     empty_is_null = {name: F.nullif(_field(F.col("fields"), F.col("header"), name), F.lit("")) for name in CSV_COLUMNS}
@@ -124,6 +126,7 @@ def typed_records(files: DataFrame) -> DataFrame:
         (F.col("record_no") + 1).alias("record_no"),
         "fields",
         rejection(F.col("fields"), F.col("header")).alias("reason"),
+        *keep,
         *[c.alias(n) for n, c in empty_is_null.items()],
     )
     return typed.withColumns(
