@@ -143,3 +143,13 @@ def all_reports_documented_at(spark: SparkSession, folder: str, out_dir: str | N
     return all_reports_documented(
         read_table(spark, folder, "snapshots"), read_table(spark, folder, "category_lists"), out_dir
     )
+
+
+def json_report_sink_at(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the documented category report as one JSON document; return its record count."""
+    out_dir = out_dir or job_folder(spark, "reports")
+    spec = AS_DOCUMENTED[5]
+    records = spec.build(read_table(spark, folder, "snapshots"), read_table(spark, folder, "category_lists"))
+    path = _join(out_dir, spec.file_name)
+    write_json_document(records, spec.key, spec.order(), path, [c for c in records.columns if c not in spec.hidden])
+    return read_record_count(spark, path, spec.key).select(F.lit(spec.file_name).alias("report"), "records")
