@@ -1,10 +1,11 @@
 """Iterative graph algorithms on DataFrames: connected components and PageRank.
 
-Both iterate joins and aggregations until a fixed point. Every few rounds
-the working table is checkpointed to the shared checkpoint folder
-(``DataFrame.checkpoint``), which cuts the growing lineage and lets a lost
-executor's work be recomputed from the last checkpoint instead of from the
-first round.
+Both iterate joins and aggregations until a fixed point. Each round reads
+the previous round's table more than once, so without a cut the plan would
+double every round. The working table (one row per node, far smaller than
+the edges) is therefore checkpointed to the shared checkpoint folder every
+round (``DataFrame.checkpoint``): plans stay one round deep, and a lost
+executor's work is recomputed from the last round instead of the first.
 """
 
 from __future__ import annotations
@@ -14,9 +15,6 @@ from pyspark.sql import functions as F
 
 from trendlens.session import checkpoint_dir
 
-CHECKPOINT_EVERY = 4
-
-
 def undirected(edges: DataFrame) -> DataFrame:
     """Both directions of each edge ``(src, dst)``, without self loops or repeats."""
     e = edges.filter(F.col("src") != F.col("dst"))
@@ -35,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     checkpoint_dir(nodes.sparkSession)
     both = undirected(edges).persist()
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         from_neighbours = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("neighbour_label"))
@@ -45,7 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         jumped = stepped.alias("a").join(
             stepped.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")), "label", "left"
         ).select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        jumped = jumped.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else jumped.persist()
+        jumped = jumped.checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()
@@ -62,14 +60,22 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 500,
+    max_rounds: int = 1000,
+    steps_per_checkpoint: int = 10,
 ) -> DataFrame:
     """PageRank over an undirected, unweighted graph; returns ``node, degree, score``.
 
     Each node passes its score equally to its neighbours; a node without
     neighbours spreads its score uniformly over all nodes; teleport is
-    uniform. Scores sum to 1. Iterates until the largest change of any
-    score, relative to that score, is below ``tolerance``.
+    uniform. Scores sum to 1.
+
+    Nodes without neighbours all hold the same score, which follows a scalar
+    recurrence, so the mass they spread is known on the driver each step and
+    no per-step aggregation is needed. A step then reads the previous scores
+    once (contributions along edges, summed per receiving node), so
+    ``steps_per_checkpoint`` steps chain into one plan before the scores are
+    checkpointed. Iteration stops when no score moved by more than
+    ``tolerance`` of its value across the last chain of steps.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -80,35 +86,31 @@ def pagerank(
             "degree", F.coalesce("degree", F.lit(0).cast("long"))
         )
     ).checkpoint()
-    n = graph_nodes.count()
+    n, isolated = graph_nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("degree") == 0, 1))).first()
     if n == 0:
         return graph_nodes.withColumn("score", F.lit(0.0))
     links = both.join(graph_nodes.select(F.col("node").alias("src"), "degree"), "src").select(
         "src", "dst", (F.lit(1.0) / F.col("degree")).alias("share")
     ).repartition("src").persist()
-    scores = graph_nodes.select("node", "degree", F.lit(1.0 / n).alias("score")).persist()
+    connected = graph_nodes.filter(F.col("degree") > 0).select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    lone_score = 1.0 / n
     teleport = (1.0 - damping) / n
-    dangling = scores.filter(F.col("degree") == 0).agg(F.sum("score")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
-        base = teleport + damping * dangling / n
-        received = links.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-        updated = scores.join(received, "node", "left").select(
-            "node",
-            "degree",
-            (F.lit(base) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("score"),
-            F.col("score").alias("previous"),
-        )
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
-        # One action per round: the convergence measure and the next round's dangling mass.
-        change, dangling = updated.agg(
-            F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score")),
-            F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("score"))), F.lit(0.0)),
-        ).first()
-        scores.unpersist()
-        scores = updated.select("node", "degree", "score")
-        if change is not None and change < tolerance:
+    for _ in range(0, max_rounds, steps_per_checkpoint):
+        scores = connected
+        for _ in range(steps_per_checkpoint):
+            base = teleport + damping * isolated * lone_score / n
+            received = links.join(scores.withColumnRenamed("node", "src"), "src").groupBy(
+                F.col("dst").alias("node")
+            ).agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+            scores = received.select("node", (F.lit(base) + F.lit(damping) * F.col("received")).alias("score"))
+            lone_score = base
+        scores = scores.checkpoint()
+        change = scores.join(connected.withColumnRenamed("score", "previous"), "node").agg(
+            F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score"))
+        ).first()[0]
+        connected = scores
+        if change is None or change < tolerance:
             break
     links.unpersist()
-    return scores
+    lone = graph_nodes.filter(F.col("degree") == 0).select("node", "degree", F.lit(lone_score).alias("score"))
+    return connected.join(graph_nodes, "node").select("node", "degree", "score").unionByName(lone)

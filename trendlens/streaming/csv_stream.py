@@ -40,14 +40,14 @@ ACCEPTED_SCHEMA = (
 
 
 def run_csv_file_ingest(
-    spark: SparkSession, landing: str, out_root: str, max_files_per_trigger: int = 20
+    spark: SparkSession, landing: str, out_root: str, max_files: int = 20
 ) -> DataFrame:
     """Ingest what has arrived; returns every accepted row written so far."""
     root = out_root.rstrip("/")
     accepted_path, rejects_path, ckpt = f"{root}/accepted", f"{root}/rejects", f"{root}/_checkpoints/csv_ingest"
     files = (
         spark.readStream.schema(CSV_BATCH_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files)
         .parquet(landing)
         .withColumn("digest", F.sha2(F.col("content"), 256))
         .dropDuplicates(["path", "digest"])
