@@ -68,3 +68,22 @@ def sorted_struct_array(
         return F.transform(ordered, lambda e: F.struct(*[e[name].alias(name) for name in fields]))
 
     return element, finish
+
+
+# Columns ordered descending when breaking ties (running totals: the larger
+# total is the later reading); every other column ascending. Nulls last.
+_DESCENDING = {"views", "likes", "dislikes", "comment_count"}
+
+
+def tie_break(*columns: str) -> list[Column]:
+    """A final order over ``columns`` for rows equal on every stated key.
+
+    Only the columns a result carries need to take part, so a pick never
+    reads a wide column (such as the description) just to break a tie.
+    """
+    return [F.col(c).desc_nulls_last() if c in _DESCENDING else F.col(c).asc_nulls_last() for c in columns]
+
+
+def tie_break_sql(*columns: str) -> str:
+    """``tie_break`` as an ORDER BY fragment (DuckDB)."""
+    return ", ".join(f"{c} DESC NULLS LAST" if c in _DESCENDING else f"{c} NULLS LAST" for c in columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import iso, list_day, month_end, month_start, week_end, week_start
-from trendlens.functions.ordering import sorted_struct_array
+from trendlens.functions.ordering import sorted_struct_array, tie_break
 from trendlens.functions.paths import country_from_path
 from trendlens.functions.tags import NO_TAGS, tag_items
 from trendlens.operators.picking import pick_first, rank_rows, top_k, top_k_per_group
@@ -29,15 +29,20 @@ V = VALID_SNAPSHOTS_SQL
 def _first_rows(v: DataFrame) -> DataFrame:
     """Each video's FIRST row: earliest day, least country, least load time, least title."""
     return pick_first(
-        v, ["video_id"], [F.asc("day"), F.asc("country"), F.asc("ingested_at"), F.col("title").asc_nulls_first()]
+        v,
+        ["video_id"],
+        [F.asc("day"), F.asc("country"), F.asc("ingested_at"), F.col("title").asc_nulls_first(), *tie_break("channel_title")],
     )
 
 
-def _latest_by_text(v: DataFrame, keys: list[str]) -> DataFrame:
-    """LATEST row by date text: greatest text, then views (nulls last), least country."""
+def _latest_by_text(v: DataFrame, keys: list[str], ties: tuple[str, ...] = ()) -> DataFrame:
+    """LATEST row by date text: greatest text, then views (nulls last), least country.
+
+    ``ties`` are the carried columns that settle rows equal on all of those.
+    """
     return pick_first(
         v, keys, [F.desc("trending_date"), F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"),
-                  *rc.row_tie_break()]
+                  *tie_break(*ties)]
     )
 
 
@@ -51,7 +56,7 @@ def cast_counters(batches: DataFrame) -> DataFrame:
 
 def project_rename(snapshots: DataFrame) -> DataFrame:
     """Each video's LATEST row (by date text) under report names."""
-    latest = _latest_by_text(valid_snapshots(snapshots), ["video_id"])
+    latest = _latest_by_text(valid_snapshots(snapshots), ["video_id"], ("title", "description", "likes", "dislikes"))
     return latest.select(
         F.col("video_id").alias("id"),
         "title",
@@ -146,7 +151,7 @@ def join_video_title_days(snapshots: DataFrame) -> DataFrame:
 JOIN_VIDEO_TITLE_DAYS_SQL = f"""
 WITH {V},
 f AS (SELECT video_id, title, channel_title FROM valid QUALIFY row_number() OVER (PARTITION BY video_id
-      ORDER BY day, country, ingested_at, title NULLS FIRST) = 1),
+      ORDER BY day, country, ingested_at, title NULLS FIRST, channel_title NULLS LAST) = 1),
 d AS (SELECT video_id, title, count(DISTINCT day) AS trending_days FROM valid GROUP BY ALL)
 SELECT f.video_id, f.title, f.channel_title, d.trending_days FROM f JOIN d ON d.video_id = f.video_id
   AND d.title = f.title
@@ -285,7 +290,7 @@ def category_video_lists(snapshots: DataFrame, category_lists: DataFrame) -> Dat
 
 def latest_per_video(snapshots: DataFrame) -> DataFrame:
     """Each video's LATEST row by date text."""
-    latest = _latest_by_text(valid_snapshots(snapshots), ["video_id"])
+    latest = _latest_by_text(valid_snapshots(snapshots), ["video_id"], ("title", "likes", "dislikes"))
     return latest.select("video_id", "trending_date", "title", "views", "likes", "dislikes")
 
 
@@ -293,7 +298,7 @@ LATEST_PER_VIDEO_SQL = f"""
 WITH {V}
 SELECT video_id, trending_date, title, views, likes, dislikes FROM valid
 QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY trending_date DESC, views DESC NULLS LAST, country,
-    ingested_at DESC, title NULLS LAST, description NULLS LAST, likes DESC NULLS LAST, dislikes DESC NULLS LAST) = 1
+    ingested_at DESC, title NULLS LAST, likes DESC NULLS LAST, dislikes DESC NULLS LAST) = 1
 """
 
 
@@ -432,7 +437,8 @@ def one_row_per_video(snapshots: DataFrame) -> DataFrame:
 ONE_ROW_PER_VIDEO_SQL = f"""
 WITH {V}
 SELECT video_id, day, country, title, channel_title, tags FROM valid
-QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY day, country, ingested_at, title NULLS FIRST) = 1
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY day, country, ingested_at, title NULLS FIRST,
+    channel_title NULLS LAST) = 1
 """
 
 

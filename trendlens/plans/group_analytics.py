@@ -15,7 +15,7 @@ from trendlens.functions.dates import month_start
 from trendlens.functions.tags import clean_tag_items, tag_items
 from trendlens.operators.picking import pick_first, top_k_per_group
 from trendlens.plans.reports_documented import first_day, latest_per_channel_video, slice_gains, _slice_gains_sql
-from trendlens.plans.video_analytics import remaining_columns_order, REMAINING_COLUMNS_SQL
+from trendlens.functions.ordering import tie_break, tie_break_sql
 from trendlens.sources.categories import category_dimension, name_categories
 from trendlens.sources.snapshots import (
     CATEGORY_DIMENSION_SQL,
@@ -151,7 +151,7 @@ def category_monthly_engagement(snapshots: DataFrame) -> DataFrame:
             F.col("views").desc_nulls_last(),
             F.asc("country"),
             F.desc("ingested_at"),
-            *remaining_columns_order(),
+            *tie_break("likes", "dislikes", "comment_count"),
         ],
     )
     sums = latest.groupBy("category_id", "month_start").agg(
@@ -178,7 +178,8 @@ CATEGORY_MONTHLY_ENGAGEMENT_SQL = f"""
 WITH {VALID_SNAPSHOTS_SQL},
 l AS (SELECT *, CAST(date_trunc('month', day) AS DATE) AS month_start FROM valid WHERE category_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY category_id, date_trunc('month', day), video_id
-          ORDER BY day DESC, views DESC NULLS LAST, country, ingested_at DESC, {REMAINING_COLUMNS_SQL}) = 1),
+          ORDER BY day DESC, views DESC NULLS LAST, country, ingested_at DESC,
+                   {tie_break_sql("likes", "dislikes", "comment_count")}) = 1),
 s AS (SELECT category_id, month_start, count(*) AS videos, CAST(sum(views) AS BIGINT) AS views,
              CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(dislikes) AS BIGINT) AS dislikes,
              CAST(sum(comment_count) AS BIGINT) AS comments

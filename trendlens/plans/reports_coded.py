@@ -319,7 +319,15 @@ def top_channels_by_days(snapshots: DataFrame, n: int = 10) -> DataFrame:
     v = valid_snapshots(snapshots)
     first = (
         pick_first(
-            v, ["video_id"], [F.asc("day"), F.asc("country"), F.asc("ingested_at"), F.col("title").asc_nulls_first()]
+            v,
+            ["video_id"],
+            [
+                F.asc("day"),
+                F.asc("country"),
+                F.asc("ingested_at"),
+                F.col("title").asc_nulls_first(),
+                F.col("channel_title").asc_nulls_last(),
+            ],
         )
         .select("video_id", "title", "channel_title")
         .filter(F.col("title").isNotNull() & F.col("channel_title").isNotNull())
@@ -332,7 +340,7 @@ TOP_CHANNELS_BY_DAYS_SQL = f"""
 WITH {VALID_SNAPSHOTS_SQL},
 first AS (SELECT video_id, title, channel_title FROM valid
           QUALIFY row_number() OVER (PARTITION BY video_id
-              ORDER BY day, country, ingested_at, title NULLS FIRST) = 1),
+              ORDER BY day, country, ingested_at, title NULLS FIRST, channel_title NULLS LAST) = 1),
 days AS (SELECT video_id, title, count(DISTINCT day) AS trending_days FROM valid GROUP BY video_id, title),
 vd AS (SELECT f.video_id, f.title, f.channel_title, d.trending_days
        FROM first f JOIN days d ON d.video_id = f.video_id AND d.title = f.title

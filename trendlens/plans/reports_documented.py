@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import iso, slice_start
-from trendlens.functions.ordering import desc_long, sorted_struct_array
+from trendlens.functions.ordering import desc_long, sorted_struct_array, tie_break, tie_break_sql
 from trendlens.functions.tags import tag_items
 from trendlens.operators.picking import pick_first, rank_rows, top_k, top_k_per_group
 from trendlens.plans.reports_coded import row_tie_break, _channel_day_report, like_ratio
@@ -368,7 +368,8 @@ def latest_per_video(valid: DataFrame) -> DataFrame:
     return pick_first(
         valid,
         ["video_id"],
-        [F.desc("day"), F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *row_tie_break()],
+        [F.desc("day"), F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"),
+         *tie_break("title", "channel_title")],
     )
 
 
@@ -391,8 +392,7 @@ WITH {VALID_SNAPSHOTS_SQL},
 latest AS (SELECT video_id, title, channel_title FROM valid
            QUALIFY row_number() OVER (PARTITION BY video_id
                ORDER BY day DESC, views DESC NULLS LAST, country, ingested_at DESC,
-                        title NULLS LAST, description NULLS LAST, likes DESC NULLS LAST,
-                        dislikes DESC NULLS LAST) = 1),
+                        {tie_break_sql("title", "channel_title")}) = 1),
 days AS (SELECT video_id, count(DISTINCT day) AS trending_days FROM valid GROUP BY video_id),
 vd AS (SELECT l.*, d.trending_days FROM latest l JOIN days d USING (video_id) WHERE l.channel_title IS NOT NULL),
 totals AS (SELECT channel_title, sum(trending_days) AS total,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import iso
-from trendlens.functions.ordering import sorted_struct_array
+from trendlens.functions.ordering import sorted_struct_array, tie_break, tie_break_sql
 from trendlens.operators.picking import pick_first, top_k_per_group
 from trendlens.sources.snapshots import VALID_SNAPSHOTS_SQL, valid_snapshots
 from trendlens.sources.tables import read_table
@@ -49,7 +49,12 @@ def video_history(snapshots: DataFrame) -> DataFrame:
     per_day = pick_first(
         v,
         ["video_id", "country", "day"],
-        [F.col("views").desc_nulls_last(), F.desc("ingested_at"), F.asc("source_file"), *remaining_columns_order()],
+        [
+            F.col("views").desc_nulls_last(),
+            F.desc("ingested_at"),
+            F.asc("source_file"),
+            *tie_break("likes", "dislikes", "comment_count"),
+        ],
     )
     element, finish = sorted_struct_array(
         [F.col("day"), F.col("country")],
@@ -80,7 +85,8 @@ def video_history(snapshots: DataFrame) -> DataFrame:
 VIDEO_HISTORY_SQL = f"""
 WITH {VALID_SNAPSHOTS_SQL},
 pd AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY video_id, country, day
-           ORDER BY views DESC NULLS LAST, ingested_at DESC, source_file, {REMAINING_COLUMNS_SQL}) = 1)
+           ORDER BY views DESC NULLS LAST, ingested_at DESC, source_file,
+                    {tie_break_sql("likes", "dislikes", "comment_count")}) = 1)
 SELECT video_id, min(day) AS first_date, max(day) AS last_date, count(DISTINCT day) AS days,
        count(DISTINCT country) AS countries,
        list({{'date': strftime(day, '%Y-%m-%d'), 'country': country, 'views': views, 'likes': likes,
@@ -170,7 +176,7 @@ def daily_latest_title(valid: DataFrame) -> DataFrame:
     return pick_first(
         valid.filter(F.col("title").isNotNull()),
         ["video_id", "day"],
-        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *remaining_columns_order()],
+        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *tie_break("title")],
     ).select("video_id", "day", "title")
 
 
@@ -190,7 +196,7 @@ TITLE_CHANGE_LOG_SQL = f"""
 WITH {VALID_SNAPSHOTS_SQL},
 d AS (SELECT video_id, day, title FROM valid WHERE title IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY video_id, day
-          ORDER BY views DESC NULLS LAST, country, ingested_at DESC, {REMAINING_COLUMNS_SQL}) = 1),
+          ORDER BY views DESC NULLS LAST, country, ingested_at DESC, title) = 1),
 l AS (SELECT video_id, day, title, lag(day) OVER (PARTITION BY video_id ORDER BY day) AS prev_date,
              lag(title) OVER (PARTITION BY video_id ORDER BY day) AS old_title FROM d)
 SELECT video_id, day, prev_date, old_title, title AS new_title FROM l
@@ -209,7 +215,7 @@ def daily_attributes(valid: DataFrame) -> DataFrame:
     return pick_first(
         valid,
         ["video_id", "day"],
-        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *remaining_columns_order()],
+        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *tie_break(*ATTRIBUTES)],
     ).select("video_id", "day", *ATTRIBUTES)
 
 
@@ -252,11 +258,11 @@ def daily_attribute_state(snapshots: DataFrame) -> DataFrame:
     return pick_first(
         valid_snapshots(snapshots),
         ["video_id", "day"],
-        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *remaining_columns_order()],
+        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *tie_break(*ATTRIBUTES)],
     ).select("video_id", "day", "country", "ingested_at", *STATE_COLUMNS)
 
 
-STATE_COLUMNS = ["views", *ATTRIBUTES, "likes", "dislikes", "comment_count", "description"]
+STATE_COLUMNS = ["views", *ATTRIBUTES]
 
 
 def merge_attribute_history(
@@ -276,7 +282,7 @@ def merge_attribute_history(
     merged_days = pick_first(
         state.join(touched, "video_id", "left_semi").unionByName(new_state_rows),
         ["video_id", "day"],
-        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *remaining_columns_order()],
+        [F.col("views").desc_nulls_last(), F.asc("country"), F.desc("ingested_at"), *tie_break(*ATTRIBUTES)],
     )
     new_state = state.join(touched, "video_id", "left_anti").unionByName(merged_days)
     new_history = history.join(touched, "video_id", "left_anti").unionByName(
@@ -289,7 +295,7 @@ VIDEO_ATTRIBUTE_HISTORY_SQL = f"""
 WITH {VALID_SNAPSHOTS_SQL},
 d AS (SELECT video_id, day, title, channel_title, category_id, tags FROM valid
       QUALIFY row_number() OVER (PARTITION BY video_id, day
-          ORDER BY views DESC NULLS LAST, country, ingested_at DESC, {REMAINING_COLUMNS_SQL}) = 1),
+          ORDER BY views DESC NULLS LAST, country, ingested_at DESC, {tie_break_sql(*ATTRIBUTES)}) = 1),
 f AS (SELECT *, CASE WHEN lag(day) OVER w IS NULL
                        OR title IS DISTINCT FROM lag(title) OVER w
                        OR channel_title IS DISTINCT FROM lag(channel_title) OVER w
@@ -485,7 +491,7 @@ def top_videos_by_days_per_country(snapshots: DataFrame, n: int = 10) -> DataFra
     latest = pick_first(
         v,
         ["country", "video_id"],
-        [F.desc("day"), F.col("views").desc_nulls_last(), F.desc("ingested_at"), *remaining_columns_order()],
+        [F.desc("day"), F.col("views").desc_nulls_last(), F.desc("ingested_at"), *tie_break("title", "likes", "dislikes")],
     ).select(
         "country",
         "video_id",
@@ -518,7 +524,7 @@ def top_videos_by_days_per_country(snapshots: DataFrame, n: int = 10) -> DataFra
 TOP_VIDEOS_BY_DAYS_PER_COUNTRY_SQL = f"""
 WITH {VALID_SNAPSHOTS_SQL},
 l AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY country, video_id
-          ORDER BY day DESC, views DESC NULLS LAST, ingested_at DESC, {REMAINING_COLUMNS_SQL}) = 1),
+          ORDER BY day DESC, views DESC NULLS LAST, ingested_at DESC, {tie_break_sql("title", "likes", "dislikes")}) = 1),
 d AS (SELECT country, video_id, count(DISTINCT day) AS days,
              row_number() OVER (PARTITION BY country ORDER BY count(DISTINCT day) DESC, video_id DESC) AS rank
       FROM valid GROUP BY country, video_id QUALIFY rank <= 10)
