@@ -62,14 +62,17 @@ def csv_ingest_rejects(batches: DataFrame) -> DataFrame:
 
 
 def write_csv_ingest(batches: DataFrame, snapshot_path: str, quarantine_path: str) -> None:
-    """Write accepted rows (partitioned by list day) and rejects as Parquet tables."""
+    """Write accepted rows (partitioned by list day) and rejects as new Parquet tables.
+
+    Both paths must not exist yet; earlier tables are never removed.
+    """
     records = ingest_records(batches)
-    records.filter(F.col("reason").isNull()).select(*INGEST_COLUMNS).write.mode("overwrite").partitionBy(
+    records.filter(F.col("reason").isNull()).select(*INGEST_COLUMNS).write.mode("errorifexists").partitionBy(
         "day"
     ).parquet(snapshot_path)
     records.filter(F.col("reason").isNotNull()).select(
         "batch_id", "source_file", "record_no", "fields", "reason"
-    ).write.mode("overwrite").parquet(quarantine_path)
+    ).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def csv_batch_quality(batches: DataFrame) -> DataFrame:

@@ -255,8 +255,8 @@ SELECT country, category_id, category_name FROM dim
 
 
 def write_category_dimension(category_lists: DataFrame, path: str) -> None:
-    """Write the flattened dimension as a Parquet table (replacing an earlier one)."""
-    category_dimension(category_lists).write.mode("overwrite").parquet(path)
+    """Write the flattened dimension as a new Parquet table (``path`` must not exist)."""
+    category_dimension(category_lists).write.mode("errorifexists").parquet(path)
 
 
 def category_name_conflicts(category_lists: DataFrame, snapshots: DataFrame) -> DataFrame:
