@@ -14,6 +14,7 @@ the written file.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from collections.abc import Callable
 
@@ -101,10 +102,17 @@ def write_reports(
     valid_snapshots(snapshots).select(*REPORT_INPUT_COLUMNS).write.parquet(staging)
     try:
         validated = spark.read.parquet(staging)
-        for spec in specs:
+
+        def write(spec: ReportSpec) -> None:
             records = spec.build(validated, category_lists)
             fields = [c for c in records.columns if c not in spec.hidden]
             write_json_document(records, spec.key, spec.order(), _join(out_dir, spec.file_name), fields)
+
+        # The reports are independent once the input is validated: submit them
+        # as concurrent jobs so the scheduler can interleave their stages.
+        with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+            for done in [pool.submit(write, spec) for spec in specs]:
+                done.result()
     finally:
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(staging)
