@@ -19,7 +19,8 @@ def _col(c: str | Column) -> Column:
 
 
 def _strip_quotes(item: Column) -> Column:
-    return F.regexp_replace(item, r'^"+|"+$', "")
+    """Remove every double quote at either end (a character trim, no regex)."""
+    return F.btrim(item, F.lit('"'))
 
 
 def tag_items(c: str | Column = "tags") -> Column:
