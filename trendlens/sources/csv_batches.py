@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +53,10 @@ REASON_BAD_DATE = "trending_date is not a yy.dd.MM date"
 
 _BYTE_ORDER_MARK = "﻿"
 
+# Ship this module's functions to executors by value, so Python workers can run
+# the tokeniser without the package being installed where they start.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _tokenize(text: str | None) -> list[list[str]]:
     if text is None:
