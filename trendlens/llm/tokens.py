@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +30,8 @@ ID_BITS = 16
 #: A shard ends with the document that brings it to so many tokens.
 SHARD_TOKENS = 1 << 22
 #: Words whose ids are remembered at once.
-REMEMBERED = 1 << 19
-TEXTS_AT_ONCE = 2048
+REMEMBERED = 3 << 18
+TEXTS_AT_ONCE = 1024
 #: Cuts a text only between a visible character and a plain space or line break, where the vocabulary's own split always cuts.
 CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
@@ -72,11 +72,21 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()  # one character for each byte
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self.codes = Codes({"": 0})
+        self.ids, self.begin, self.length = np.array([END_ID], np.uint32), np.zeros(1, np.int32), np.ones(1, np.int32)
 
     def _forget(self) -> None:
-        self.codes = Codes({"": 0})
-        self.ids, self.length = np.array([END_ID], np.uint32), np.array([1])
+        """Keep the half of the words that was met first, among them most of the frequent ones."""
+        self.codes = Codes(itertools.islice(self.codes.items(), REMEMBERED // 2))
+        self.ids, self.length = self._of(np.arange(len(self.codes)))
+        self.begin = np.cumsum(self.length, dtype=np.int32) - self.length
+
+    def _of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words with these codes in turn, and the number of each word's ids."""
+        lengths = self.length[codes]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        places = np.repeat(self.begin[codes] - (ends - lengths), lengths) + np.arange(ends[-1], dtype=np.int32)
+        return self.ids[places], lengths
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with its end, and the number of each text's ids."""
@@ -86,13 +96,11 @@ class Encoder:
         for text in texts:
             first.append(len(chunks))
             chunks += _cut(text)
-        codes = np.fromiter(map(self.codes.__getitem__, chunks), np.int64, len(chunks))
+        codes = np.fromiter(map(self.codes.__getitem__, chunks), np.int32, len(chunks))
         if len(self.codes) > known:
             self._learn(list(itertools.islice(reversed(self.codes), len(self.codes) - known))[::-1])
-        lengths, begin = self.length[codes], np.cumsum(self.length) - self.length
-        ends = np.cumsum(lengths)
-        places = np.repeat(begin[codes] - (ends - lengths), lengths) + np.arange(ends[-1])
-        return self.ids[places], np.add.reduceat(lengths, first)
+        ids, lengths = self._of(codes)
+        return ids, np.add.reduceat(lengths, first, dtype=np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
         """Remember the ids of new chunks, given as ``_cut`` does.
@@ -101,25 +109,30 @@ class Encoder:
         borders hold there too, and the ids are dealt out by the number of
         bytes that each stands for.
         """
-        found, lengths = [self.ids], [self.length]
-        for other, group in itertools.groupby(chunks, lambda c: c[0] == " "):
-            group = [c[1:] if other else c if c[0] == "\n" else " " + c for c in group]
-            texts = group if other else ["".join(group)]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            if other:
-                lengths.append(np.array(list(map(len, encoded))))
-                found += (np.array(ids, np.uint32) for ids in encoded)
-            else:
-                found.append(np.array(encoded[0], np.uint32))
-                ends = np.cumsum(np.fromiter((len(c.encode()) for c in group), np.int64, len(group)))
-                upto = np.searchsorted(np.cumsum(self.token_bytes[found[-1]]), ends, "right")
-                lengths.append(np.diff(upto, prepend=0))
-        self.ids, self.length = np.concatenate(found), np.concatenate(lengths)
-
-
-def _shards(definition: str):
+        inner = [i for i, c in enumerate(chunks) if c[0] != " "]
+        other = [i for i, c in enumerate(chunks) if c[0] == " "]
+        texts = [c if c[0] == "\n" else " " + c for c in map(chunks.__getitem__, inner)]
+        first, *rest = (
+            np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(
+                ["".join(texts), *(chunks[i][1:] for i in other)], add_special_tokens=False
+            )
+        )
+        ends = np.cumsum(np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts)))
+        upto = np.searchsorted(np.cumsum(self.token_bytes[first]), ends, "right")
+        own = np.concatenate([np.diff(upto, prepend=0), np.array([len(ids) for ids in rest], np.int64)])
+        order = np.argsort(np.array(inner + other))
+        begin = len(self.ids) + np.cumsum(own) - own
+        self.begin = np.concatenate([self.begin, begin[order].astype(np.int32)])
+        self.length = np.concatenate([self.length, own[order].astype(np.int32)])
+        self.ids = np.concatenate([self.ids, first, *rest])
+
+
+def _shards(shared: Broadcast):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, piece = Encoder(definition), TaskContext.get().partitionId(), 0
+        # A worker process keeps its copy of the broadcast value, and so its encoder, from task to task.
+        encoder = shared.value.get("encoder") or Encoder(shared.value["definition"])
+        shared.value["encoder"] = encoder
+        part, piece = TaskContext.get().partitionId(), 0
         names, lengths, ids, size = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -157,8 +170,9 @@ def write_token_shards(docs: DataFrame, folder: str, vocabulary: str) -> None:
     """
     with open(vocabulary, encoding="utf-8") as file:
         definition = file.read()
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_shards(definition), SHARD_SCHEMA).write.parquet(folder)
+    ordered.mapInArrow(_shards(shared), SHARD_SCHEMA).write.parquet(folder)
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
