@@ -28,7 +28,7 @@ BLOCK_WORDS = 256
 SHARD_WORDS = 1 << 26
 BUCKETS = 1024
 #: Slots are numbered in runs of this length, each run by the task that gets it.
-RUN = 1 << 14
+RUN = 1 << 12
 ROUNDS = 24
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -107,7 +107,7 @@ def slots(targets: DataFrame) -> DataFrame:
     ).where("pass_words > 0").withColumn("pass_slots", F.ceil(F.col("pass_words") / block))
     runs = passes.withColumn(
         "run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("pass_slots") - 1) / RUN)))
-    ).repartition("source_no", "pass", "run")
+    ).repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "pass", "run")
     each = runs.withColumn(
         "slot",
         F.explode(F.sequence(F.col("run") * RUN, F.least((F.col("run") + 1) * RUN, F.col("pass_slots")) - 1)),
