@@ -192,6 +192,7 @@ def _scorer(shared: Any):
             known.append(np.bincount(owner, weights=frequent, minlength=n).astype(np.int64))
             logs.append(np.bincount(owner, weights=np.log10(times + 1.0), minlength=n))
             rest = np.flatnonzero(frequent == 0) if model.least > 1 else np.zeros(0, np.int64)
+            rest = rest[np.argsort(owner[rest], kind="stable")]
             ends = np.searchsorted(owner[rest], np.arange(n + 1))
             others += (keys[rest[a:b]] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
         whole = (np.concatenate(v) if v else np.zeros(0) for v in (tokens, known, logs, scores))
