@@ -35,9 +35,8 @@ def split_csv(text):
         elif ch == ",":
             record.append("".join(field))
             field = []
-        elif ch in "\r\n":
-            if ch == "\r" and i + 1 < len(text) and text[i + 1] == "\n":
-                i += 1
+        elif ch == "\n" or text[i : i + 2] == "\r\n":
+            i += ch == "\r"
             record.append("".join(field))
             field = []
             if record != [""]:

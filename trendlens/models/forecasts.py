@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.functions.dates import list_day
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -40,15 +41,15 @@ def first_day_examples(snapshots: DataFrame) -> DataFrame:
     """Per video: what its first listed day shows, and how many distinct days it was listed."""
     v = valid_snapshots(snapshots)
     first = v.groupBy("video_id").agg(
-        F.min("day").alias("first_date"), F.countDistinct("day").alias("actual_days")
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.countDistinct("day").alias("actual_days")
     )
     on_first = v.join(first, "video_id").filter(F.col("day") == F.col("first_date"))
     views = F.max("views").cast("double")
-    features = on_first.groupBy("video_id", "first_date", "actual_days").agg(
+    features = on_first.groupBy("video_id", "first_date", "last_date", "actual_days").agg(
         F.log1p(F.coalesce(views, F.lit(0.0))).alias("log_views"),
-        F.coalesce(F.max("likes") / views, F.lit(0.0)).alias("like_rate"),
-        F.coalesce(F.max("dislikes") / views, F.lit(0.0)).alias("dislike_rate"),
-        F.coalesce(F.max("comment_count") / views, F.lit(0.0)).alias("comment_rate"),
+        F.coalesce(F.try_divide(F.max("likes"), views), F.lit(0.0)).alias("like_rate"),
+        F.coalesce(F.try_divide(F.max("dislikes"), views), F.lit(0.0)).alias("dislike_rate"),
+        F.coalesce(F.try_divide(F.max("comment_count"), views), F.lit(0.0)).alias("comment_rate"),
         F.countDistinct("country").cast("double").alias("countries"),
         F.coalesce(F.max(F.length("title")), F.lit(0)).cast("double").alias("title_length"),
         F.coalesce(F.max(F.size(F.split("tags", r"\|"))), F.lit(0)).cast("double").alias("tag_count"),
@@ -60,18 +61,21 @@ def first_day_examples(snapshots: DataFrame) -> DataFrame:
 def trending_days_forecast(snapshots: DataFrame, cutoff: dt.date = CUTOFF, seed: int = 7) -> DataFrame:
     """Predicted distinct listed days for every video, from its first day alone.
 
-    Trained on videos first listed before ``cutoff``; ``split`` tells which
-    videos were held out.
+    Trained on what was known at ``cutoff``: videos first listed before it,
+    with the days counted by then, but for those still listed on the day
+    before. ``split`` tells which videos were held out.
     """
-    examples = first_day_examples(snapshots).withColumn("label", F.col("actual_days").cast("double"))
-    examples = examples.persist()
+    examples = first_day_examples(snapshots).persist()
+    known = first_day_examples(snapshots.filter(list_day(F.col("trending_date")) < F.lit(cutoff))).filter(
+        F.col("last_date") < F.date_sub(F.lit(cutoff), 1)
+    )
     # Absolute loss: the forecast is a conditional median, robust to long runs.
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=DAYS_FEATURES, outputCol="features"),
             GBTRegressor(maxIter=40, maxDepth=4, lossType="absolute", seed=seed),
         ]
-    ).fit(examples.filter(F.col("first_date") < F.lit(cutoff)))
+    ).fit(known.withColumn("label", F.col("actual_days").cast("double")))
     scored = model.transform(examples)
     return scored.select(
         "video_id",

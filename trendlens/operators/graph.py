@@ -51,6 +51,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     both.unpersist()
     return labels
 
@@ -111,6 +113,8 @@ def pagerank(
         connected = scores
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change by more than {tolerance} after {max_rounds} steps")
     links.unpersist()
     lone = graph_nodes.filter(F.col("degree") == 0).select("node", "degree", F.lit(lone_score).alias("score"))
     return connected.join(graph_nodes, "node").select("node", "degree", "score").unionByName(lone)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 
 import pandas as pd
@@ -63,8 +64,14 @@ def _tokenize(text: str | None) -> list[list[str]]:
         return []
     if text.startswith(_BYTE_ORDER_MARK):
         text = text[len(_BYTE_ORDER_MARK):]
-    reader = csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True, strict=False)
-    return [record for record in reader if record]
+    # The reader would end a record at a carriage return that has no line feed; here that is text.
+    mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text) if "\r" in text else ""
+    marked = re.sub("\r(?!\n)", mark, text)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    reader = csv.reader(io.StringIO(marked, newline=""), quotechar='"', doublequote=True, strict=False)
+    if marked == text:
+        return [record for record in reader if record]
+    return [[field.replace(mark, "\r") for field in record] for record in reader if record]
 
 
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
@@ -108,7 +115,7 @@ def rejection(fields: Column, header: Column) -> Column:
 
 def _decimal(text: Column, type_name: str) -> Column:
     """A plain decimal integer as ``type_name``; null for anything else or out of range."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_name))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(type_name))
 
 
 def typed_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.sources.csv_batches import CSV_BATCH_SCHEMA, parsed_files, typed_records
-from trendlens.streaming.epochs import read_epochs, run_available, write_epoch
+from trendlens.streaming.epochs import MAX_FILE_AGE, read_epochs, run_available, write_epoch
 
 STREAM_INGEST_COLUMNS = [
     "source_file",
@@ -48,6 +48,7 @@ def run_csv_file_ingest(
     files = (
         spark.readStream.schema(CSV_BATCH_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing)
         .withColumn("digest", F.sha2(F.col("content"), 256))
         .dropDuplicates(["path", "digest"])
