@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ["snapshots", "csv_batches", "category_lists"]
+TABLES = ["snapshots", "csv_batches", "category_lists", "video_channels"]
 
 
 def normalize(value):

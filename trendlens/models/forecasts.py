@@ -129,15 +129,14 @@ def growth_examples(snapshots: DataFrame) -> DataFrame:
 
 
 def view_growth_forecast(snapshots: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Forecast each video's views on its next listed day from its history so far.
+    """Forecast each video's views on the day after each listed day, from its history so far.
 
     The per-day log growth to the next listed day is modelled as a damped
     continuation of the growth since the previous listed day: a linear
     model without intercept, fit on pairs whose next day was before
-    ``cutoff``. The forecast compounds that rate over the gap to the next
-    listed day. A video's first listed day has no growth yet and is
-    forecast unchanged; for a video's last day the next day is assumed one
-    day later. Views span many orders of magnitude, so a shared intercept
+    ``cutoff``. A video's first listed day has no growth yet and is
+    forecast unchanged. ``actual_next_views`` is null where the video was not
+    listed on the day after. Views span many orders of magnitude, so a shared intercept
     would overstate the growth of the largest videos.
     """
     examples = growth_examples(snapshots).persist()
@@ -155,12 +154,10 @@ def view_growth_forecast(snapshots: DataFrame, cutoff: dt.date = CUTOFF) -> Data
         "video_id",
         "day",
         "views",
-        F.coalesce("next_day", F.date_add("day", 1)).alias("next_day"),
-        F.round(F.col("views") * F.exp(F.col("prediction") * F.col("gap_ahead"))).cast("long").alias(
-            "predicted_next_views"
-        ),
-        "actual_next_views",
-        F.when(F.col("next_day") < F.lit(cutoff), F.lit("train")).otherwise(F.lit("held_out")).alias("split"),
+        F.date_add("day", 1).alias("next_day"),
+        F.round(F.col("views") * F.exp("prediction")).cast("long").alias("predicted_next_views"),
+        F.when(F.col("gap_ahead") == 1, F.col("actual_next_views")).alias("actual_next_views"),
+        F.when(F.date_add("day", 1) < F.lit(cutoff), F.lit("train")).otherwise(F.lit("held_out")).alias("split"),
     )
 
 

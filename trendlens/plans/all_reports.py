@@ -42,6 +42,8 @@ REPORT_INPUT_COLUMNS = [
     "description",
     "source_file",
     "ingested_at",
+    "country",
+    "day",
 ]
 
 

@@ -9,18 +9,20 @@ proposes a type for every header column from all delivered values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import list_day
 from trendlens.sources.csv_batches import (
     CSV_COLUMNS,
     first_deliveries,
+    header_field,
     parsed_files,
     rejection,
     typed_records,
     with_duplicate_of,
 )
+from trendlens.sources.snapshots import SNAPSHOT_COLUMNS
 from trendlens.sources.tables import read_table
 
 INGEST_COLUMNS = [
@@ -53,6 +55,13 @@ def snapshot_csv_ingest(batches: DataFrame) -> DataFrame:
     return records.filter(F.col("reason").isNull()).select(*INGEST_COLUMNS)
 
 
+def accepted_snapshots(batches: DataFrame) -> DataFrame:
+    """Accepted records of each distinct delivery in the clean snapshot table's shape."""
+    records = typed_records(parsed_files(first_deliveries(batches)), keep=("delivered_at",))
+    accepted = records.filter(F.col("reason").isNull()).withColumnRenamed("delivered_at", "ingested_at")
+    return accepted.select(*SNAPSHOT_COLUMNS, "country", "day")
+
+
 def csv_ingest_rejects(batches: DataFrame) -> DataFrame:
     """Rejected records with their batch, position, raw fields and reason."""
     records = ingest_records(batches)
@@ -152,6 +161,30 @@ def csv_schema_inference(batches: DataFrame) -> DataFrame:
     )
 
 
+def inferred_load(batches: DataFrame) -> DataFrame:
+    """Every record of every file, each header column in the type that all its values fit.
+
+    The proposed types come to the driver first, one row per header column.
+    Snapshot columns lead, others follow by name; ``source_file`` and
+    ``ingested_at`` tell where a record came from and take the place of header
+    columns so named. Missing and empty fields are null.
+    """
+    proposed = csv_schema_inference(batches).select("column_name", "inferred_type").collect()
+    types = {name: kind for name, kind in proposed if name not in ("source_file", "ingested_at")}
+    names = [c for c in CSV_COLUMNS if c in types] + sorted(set(types) - set(CSV_COLUMNS))
+    records = parsed_files(batches).select("path", "delivered_at", "header", F.explode("records").alias("fields"))
+
+    def typed(name: str) -> Column:
+        text = F.nullif(header_field(F.col("fields"), F.col("header"), name), F.lit(""))
+        return list_day(text) if types[name] == "date" else text.try_cast(types[name])
+
+    return records.select(
+        *[typed(name).alias(name) for name in names],
+        F.col("path").alias("source_file"),
+        F.col("delivered_at").alias("ingested_at"),
+    )
+
+
 # The declared schema the batch ingest applies, for comparison.
 _DECLARED_TYPES = {
     "video_id": "string",
@@ -176,5 +209,9 @@ def csv_batch_quality_at(spark: SparkSession, folder: str) -> DataFrame:
     return csv_batch_quality(read_table(spark, folder, "csv_batches"))
 
 
+def snapshot_csv_inferred_load_at(spark: SparkSession, folder: str) -> DataFrame:
+    return inferred_load(read_table(spark, folder, "csv_batches"))
+
+
 def csv_schema_inference_at(spark: SparkSession, folder: str) -> DataFrame:
     return csv_schema_inference(read_table(spark, folder, "csv_batches"))

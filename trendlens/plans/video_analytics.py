@@ -8,6 +8,8 @@ stay small even for a video holding a large share of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -219,29 +221,28 @@ def daily_attributes(valid: DataFrame) -> DataFrame:
     ).select("video_id", "day", *ATTRIBUTES)
 
 
-def attribute_versions(daily: DataFrame) -> DataFrame:
-    """Collapse day-level attributes into versions: runs of days with equal values.
+def attribute_versions(
+    daily: DataFrame, key: str = "video_id", attributes: Sequence[str] = tuple(ATTRIBUTES)
+) -> DataFrame:
+    """Collapse a key's day-level attributes into versions: runs of days with equal values.
 
     A change is detected with a null-safe comparison against the previous
     listed day; a running sum of changes numbers the versions.
     """
-    w = Window.partitionBy("video_id").orderBy("day")
-    unchanged = None
-    for a in ATTRIBUTES:
-        same = F.col(a).eqNullSafe(F.lag(a).over(w))
-        unchanged = same if unchanged is None else unchanged & same
-    flagged = daily.withColumn("_change", F.when(F.lag("day").over(w).isNull() | ~unchanged, 1).otherwise(0))
-    numbered = flagged.withColumn(
+    w = Window.partitionBy(key).orderBy("day")
+    values = F.struct(*attributes)
+    changed = F.lag("day").over(w).isNull() | ~values.eqNullSafe(F.lag(values).over(w))
+    numbered = daily.withColumn("_change", changed.cast("int")).withColumn(
         "version", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
     )
-    versions = numbered.groupBy("video_id", "version").agg(
+    versions = numbered.groupBy(key, "version").agg(
         F.min("day").alias("valid_from"),
         F.max("day").alias("valid_to"),
-        *[F.first(a).alias(a) for a in ATTRIBUTES],
+        *[F.first(a).alias(a) for a in attributes],
     )
-    latest = Window.partitionBy("video_id")
+    latest = Window.partitionBy(key)
     return versions.withColumn("is_current", F.col("version") == F.max("version").over(latest)).select(
-        "video_id", "version", "valid_from", "valid_to", "is_current", *ATTRIBUTES
+        key, "version", "valid_from", "valid_to", "is_current", *attributes
     )
 
 

@@ -59,34 +59,48 @@ _BYTE_ORDER_MARK = "﻿"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _tokenize(text: str | None) -> list[list[str]]:
+def _tokenize(text: str | None, escape: str | None = None) -> list[list[str]]:
     if text is None:
         return []
     if text.startswith(_BYTE_ORDER_MARK):
         text = text[len(_BYTE_ORDER_MARK):]
+    unused = (c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    marks: dict[str, str] = {}
+    marked = text
+    if escape and escape + '"' in text:
+        marks[next(unused)] = '"'
+        marked = marked.replace(escape + '"', next(iter(marks)))
     # The reader would end a record at a carriage return that has no line feed; here that is text.
-    mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text) if "\r" in text else ""
-    marked = re.sub("\r(?!\n)", mark, text)
+    if re.search("\r(?!\n)", marked):
+        lone = next(unused)
+        marks[lone] = "\r"
+        marked = re.sub("\r(?!\n)", lone, marked)
     csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
     reader = csv.reader(io.StringIO(marked, newline=""), quotechar='"', doublequote=True, strict=False)
-    if marked == text:
+    if not marks:
         return [record for record in reader if record]
-    return [[field.replace(mark, "\r") for field in record] for record in reader if record]
+    meant = str.maketrans(marks)
+    return [[field.translate(meant) for field in record] for record in reader if record]
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-def tokenize_csv(content: pd.Series) -> pd.Series:
+def tokenize_csv(content: Column, escape: str | None = None) -> Column:
     """Split each file's text into records of fields; the header is record 0.
 
     Blank lines are skipped. Field text is kept exactly, line breaks inside
-    quoted fields included.
+    quoted fields included. With ``escape`` set, a double quote after that
+    character is text and the character itself is dropped; elsewhere it is text.
     """
-    return content.map(_tokenize)
 
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+    def records(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: _tokenize(text, escape))
 
-def parsed_files(batches: DataFrame) -> DataFrame:
+    return records(content)
+
+
+def parsed_files(batches: DataFrame, escape: str | None = None) -> DataFrame:
     """One row per file: ``header`` and ``records`` (data records, header excluded)."""
-    tokens = batches.withColumn("_tokens", tokenize_csv(F.col("content")))
+    tokens = batches.withColumn("_tokens", tokenize_csv(F.col("content"), escape))
     return tokens.withColumns(
         {
             "header": F.coalesce(F.col("_tokens")[0], F.array().cast("array<string>")),
@@ -97,15 +111,15 @@ def parsed_files(batches: DataFrame) -> DataFrame:
     ).drop("_tokens")
 
 
-def _field(fields: Column, header: Column, name: str) -> Column:
+def header_field(fields: Column, header: Column, name: str) -> Column:
     """The field under header ``name`` (null when the header lacks it)."""
     return F.get(fields, F.array_position(header, F.lit(name)).cast("int") - 1)
 
 
 def rejection(fields: Column, header: Column) -> Column:
     """Why a record is rejected, or null when it is accepted."""
-    video_id = _field(fields, header, "video_id")
-    day = list_day(_field(fields, header, "trending_date"))
+    video_id = header_field(fields, header, "video_id")
+    day = list_day(header_field(fields, header, "trending_date"))
     return (
         F.when(F.size(fields) != F.size(header), F.lit(REASON_FIELD_COUNT))
         .when(F.coalesce(video_id, F.lit("")) == F.lit(""), F.lit(REASON_EMPTY_VIDEO_ID))
@@ -131,7 +145,7 @@ def typed_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
         F.posexplode("records").alias("record_no", "fields"),
     )
-    empty_is_null = {name: F.nullif(_field(F.col("fields"), F.col("header"), name), F.lit("")) for name in CSV_COLUMNS}
+    empty_is_null = {name: F.nullif(header_field(F.col("fields"), F.col("header"), name), F.lit("")) for name in CSV_COLUMNS}
     typed = records.select(
         "batch_id",
         F.col("path").alias("source_file"),

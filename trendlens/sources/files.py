@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.sources.csv_batches import REASON_FIELD_COUNT, parsed_files, typed_records
+from trendlens.sources.csv_batches import parsed_files, typed_records
 from trendlens.sources.snapshots import SNAPSHOT_COLUMNS
 
 CATEGORY_LIST_SCHEMA = (
@@ -35,27 +35,24 @@ def read_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     )
 
 
-def read_snapshot_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_snapshot_csv(spark: SparkSession, paths: str | Sequence[str], escape: str | None = None) -> DataFrame:
     """Snapshot rows from per-country CSV files, in the loaded-table shape.
 
     Columns are taken by each file's header name; ``source_file`` is the
-    file's path and ``ingested_at`` its modification time. Records whose
-    field count differs from the header are dropped; other values pass
-    as parsed (empty text is null, counters that are not integers are null),
-    so the usual validation applies afterwards.
+    file's path and ``ingested_at`` its modification time. Every record is
+    kept: missing fields are null and surplus ones ignored, empty text is null
+    and so are counters that are not integers. ``escape`` names the character
+    that makes a double quote after it text, for files written that way.
     """
-    records = typed_records(parsed_files(read_csv_files(spark, paths)), keep=("delivered_at",))
-    whole = records.filter(F.col("reason").isNull() | (F.col("reason") != F.lit(REASON_FIELD_COUNT)))
-    return whole.select(
-        *[c for c in SNAPSHOT_COLUMNS if c != "ingested_at"], F.col("delivered_at").alias("ingested_at")
-    )
+    records = typed_records(parsed_files(read_csv_files(spark, paths), escape), keep=("delivered_at",))
+    return records.withColumnRenamed("delivered_at", "ingested_at").select(*SNAPSHOT_COLUMNS)
 
 
 def read_category_json(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Category lists from ``<CC>_category_id.json`` files, one object per file.
 
-    Returns the ``category_lists`` shape: ``country`` (the first two
-    characters of the file name), ``kind``, ``etag``, ``items``.
+    Returns the ``category_lists`` shape: ``country`` (the file
+    name's part before ``_category_id.json``), ``kind``, ``etag``, ``items``.
     """
     lists = (
         spark.read.schema(CATEGORY_LIST_SCHEMA)
@@ -63,5 +60,8 @@ def read_category_json(spark: SparkSession, paths: str | Sequence[str]) -> DataF
         .json(paths if isinstance(paths, str) else list(paths))
     )
     return lists.select(
-        F.substring(F.col("_metadata.file_name"), 1, 2).alias("country"), "kind", "etag", "items"
+        F.regexp_extract("_metadata.file_name", r"^(.*)_category_id\.json$", 1).alias("country"),
+        "kind",
+        "etag",
+        "items",
     )

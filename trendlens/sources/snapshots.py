@@ -51,9 +51,14 @@ def with_derived(df: DataFrame) -> DataFrame:
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     """Rows with a video id and a real list day, plus ``day`` and ``country``.
 
+    Rows that have both columns come from an earlier call and pass unchanged,
+    so jobs that share a validated table don't parse its dates again.
+
     Every validated job reads this view; the filter on ``video_id`` reaches
     the Parquet scan, and unused columns are pruned from it.
     """
+    if {"day", "country"} <= set(snapshots.columns):
+        return snapshots
     return with_derived(snapshots).filter(F.col("video_id").isNotNull() & F.col("day").isNotNull())
 
 
