@@ -8,6 +8,7 @@ import pytest
 from trendlens.plans import all_reports as ar
 from trendlens.plans import reports_coded as rc
 from trendlens.plans import reports_documented as rd
+from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
 EXPECTED_CODED = {
@@ -70,3 +71,13 @@ def test_unicode_is_written_unescaped(spark, data_dir, scratch):
     with open(os.path.join(scratch, "5_channels.json"), encoding="utf-8") as f:
         text = f.read()
     assert "\\u" not in text
+
+
+def test_reports_parse_no_dates_again_after_validation(spark, data_dir):
+    snapshots, category_lists = (
+        read_table(spark, os.path.join(data_dir, "sf0.001"), t) for t in ("snapshots", "category_lists")
+    )
+    validated = valid_snapshots(snapshots).select(*ar.REPORT_INPUT_COLUMNS).checkpoint()
+    for spec in ar.AS_CODED + ar.AS_DOCUMENTED:
+        plan = spec.build(validated, category_lists)._jdf.queryExecution().optimizedPlan().toString()
+        assert "RLIKE ^[0-9]{2}" not in plan, spec.file_name
