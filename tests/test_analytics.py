@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.oracle import assert_same
+from tests.oracle import assert_same, canonical, spark_rows
 from trendlens.plans import group_analytics as ga
 from trendlens.plans import video_analytics as va
+from trendlens.sources.tables import read_table
 
 CASES = [
     ("video_history", va.video_history_at, va.VIDEO_HISTORY_SQL),
@@ -38,6 +40,15 @@ CASES = [
 ]
 
 
+def test_written_category_dimension_equals_the_query(spark, data_dir, scratch):
+    lists = read_table(spark, os.path.join(data_dir, "odd"), "category_lists")
+    ga.write_category_dimension(lists, scratch + "/dimension")
+    written = spark.read.parquet(scratch + "/dimension")
+    assert canonical(*spark_rows(written)) == canonical(*spark_rows(ga.category_list_flatten(lists)))
+    with pytest.raises(AnalysisException):
+        ga.write_category_dimension(lists, scratch + "/dimension")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, data_dir, scale, name, job, sql):

@@ -68,12 +68,31 @@ def test_blocks_agree_with_the_reports(spark, data_dir):
     # Channel day totals cover every channel; the top ten match report 5.
     totals = {r.channel_title: r.total_trending_days for r in bb.channel_day_totals(snapshots).collect()}
     assert all(str(totals[c]) == v for c, v in report5.items())
+    # Each channel stands beside all of its videos.
+    per_channel = bb.channel_day_totals(snapshots).groupBy("channel_title", "total_trending_days", "videos").agg(
+        F.sum("trending_days").alias("days"), F.count_distinct("video_id").alias("ids")
+    )
+    assert per_channel.where("days <> total_trending_days or ids <> videos").isEmpty()
+    assert per_channel.count() == len(totals)
     # Weeks come out in order, numbered from 1.
     weeks = bb.sort_periods(snapshots).orderBy("position").collect()
     assert [r.position for r in weeks] == list(range(1, len(weeks) + 1))
     assert [r.week_start for r in weeks] == sorted(r.week_start for r in weeks)
 
 
+def test_category_lists_hold_the_best_rows_in_order(spark):
+    # Made-up rows: 12 videos with falling ratios, one without dislikes and one with too few likes.
+    rows = [(f"v{i:02d}", 200_000, 1000 + i) for i in range(12)] + [("none", 200_000, 0), ("few", 100_000, 1)]
+    snapshots = spark.createDataFrame(
+        [(v, "18.01.02", v.upper(), 1, likes, dislikes, 5, "/x/USvideos.csv") for v, likes, dislikes in rows],
+        "video_id string, trending_date string, title string, category_id int, likes long, dislikes long, views long, source_file string",
+    )
+    (found,) = bb.category_video_lists(snapshots).collect()
+    ratios = {v: likes / dislikes for v, likes, dislikes in rows if dislikes and likes > 100_000}
+    assert [v.video_id for v in found.videos] == sorted(ratios, key=ratios.get, reverse=True)[:10]
+    assert found.videos[0].ratio_likes_dislikes == pytest.approx(200.0)
+
+
 def test_json_records_parse_back(spark, data_dir):
     snapshots = read_table(spark, os.path.join(data_dir, "odd"), "snapshots")
     for row in bb.reshape_nested_json(snapshots).collect():

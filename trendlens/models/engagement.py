@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.picking import pick_first
+from trendlens.session import written_once
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def fit_clusters(profiles: DataFrame, k: int = 5, seed: int = 7) -> PipelineMode
 
 def cluster_videos(snapshots: DataFrame, k: int = 5, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
     """Fit the clustering and assign every profiled video; returns ``(model, assignments)``."""
-    profiles = engagement_profiles(snapshots).persist()
+    profiles = written_once(engagement_profiles(snapshots))
     model = fit_clusters(profiles, k, seed)
     assigned = model.transform(profiles).select("video_id", F.col("cluster").cast("int").alias("cluster"), *PROFILE)
     return model, assigned

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import list_day
+from trendlens.session import written_once
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -65,7 +66,7 @@ def trending_days_forecast(snapshots: DataFrame, cutoff: dt.date = CUTOFF, seed:
     with the days counted by then, but for those still listed on the day
     before. ``split`` tells which videos were held out.
     """
-    examples = first_day_examples(snapshots).persist()
+    examples = written_once(first_day_examples(snapshots))
     known = first_day_examples(snapshots.filter(list_day(F.col("trending_date")) < F.lit(cutoff))).filter(
         F.col("last_date") < F.date_sub(F.lit(cutoff), 1)
     )
@@ -139,7 +140,7 @@ def view_growth_forecast(snapshots: DataFrame, cutoff: dt.date = CUTOFF) -> Data
     listed on the day after. Views span many orders of magnitude, so a shared intercept
     would overstate the growth of the largest videos.
     """
-    examples = growth_examples(snapshots).persist()
+    examples = written_once(growth_examples(snapshots))
     train = examples.filter(
         F.col("label").isNotNull() & (F.col("next_day") < F.lit(cutoff)) & (F.col("gap_behind") > 0)
     )

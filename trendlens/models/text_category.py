@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.tags import clean_tag_items
 from trendlens.operators.picking import pick_first
-from trendlens.session import job_folder
+from trendlens.session import job_folder, written_once
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def category_from_text(
     snapshots: DataFrame, model_path: str | None = None, train_before: dt.date = TRAIN_BEFORE
 ) -> DataFrame:
     """Train on earlier videos, save the model (when a path is given), predict the later ones."""
-    examples = category_examples(snapshots).persist()
+    examples = written_once(category_examples(snapshots))
     model = train_category_model(examples, train_before)
     if model_path:
         model.write().overwrite().save(model_path)

@@ -8,6 +8,8 @@ expressions and operators as the reports.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,13 +105,16 @@ SELECT video_id, trending_date, country, views FROM valid WHERE video_id IN (SEL
 
 
 def join_latest_history(snapshots: DataFrame) -> DataFrame:
-    """Each video's LATEST row (by date text) joined with its row count and date span."""
+    """Each video's LATEST row (by date text), row count and date span beside every row of its history."""
     v = valid_snapshots(snapshots)
     latest = _latest_by_text(v, ["video_id"]).select("video_id", "trending_date", "views")
     history = v.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
-    return latest.join(history, "video_id")
+    entries = v.select(
+        "video_id", F.col("day").alias("listed_day"), F.col("country").alias("listed_in"), F.col("views").alias("listed_views")
+    )
+    return latest.join(history, "video_id").join(entries, "video_id")
 
 
 JOIN_LATEST_HISTORY_SQL = f"""
@@ -117,7 +122,9 @@ WITH {V},
 l AS (SELECT video_id, trending_date, views FROM valid QUALIFY row_number() OVER (PARTITION BY video_id
       ORDER BY trending_date DESC, views DESC NULLS LAST, country, ingested_at DESC) = 1),
 h AS (SELECT video_id, count(*) AS rows, min(day) AS first_day, max(day) AS last_day FROM valid GROUP BY 1)
-SELECT l.video_id, l.trending_date, l.views, h.rows, h.first_day, h.last_day FROM l JOIN h USING (video_id)
+SELECT l.video_id, l.trending_date, l.views, h.rows, h.first_day, h.last_day,
+       v.day AS listed_day, v.country AS listed_in, v.views AS listed_views
+FROM l JOIN h USING (video_id) JOIN valid v ON v.video_id = l.video_id
 """
 
 
@@ -258,15 +265,23 @@ WITH {V} SELECT video_id, title, count(DISTINCT day) AS trending_days FROM valid
 """
 
 
-def channel_day_totals(snapshots: DataFrame) -> DataFrame:
-    """Per channel (every channel): summed first-title days of its videos and its video count."""
-    per_video = join_video_title_days(snapshots).filter(F.col("channel_title").isNotNull())
+def _channel_totals(per_video: DataFrame) -> DataFrame:
     return per_video.groupBy("channel_title").agg(
         F.sum("trending_days").alias("total_trending_days"), F.count(F.lit(1)).alias("videos")
     )
 
 
-def category_video_lists(snapshots: DataFrame, category_lists: DataFrame) -> DataFrame:
+def _channel_video_days(snapshots: DataFrame) -> DataFrame:
+    return join_video_title_days(snapshots).filter(F.col("channel_title").isNotNull())
+
+
+def channel_day_totals(snapshots: DataFrame) -> DataFrame:
+    """Every channel's summed first-title days and video count, beside each of its videos with its own days."""
+    per_video = _channel_video_days(snapshots)
+    return _channel_totals(per_video).join(per_video, "channel_title")
+
+
+def category_video_lists(snapshots: DataFrame) -> DataFrame:
     """For every category, its 10 BEST rows with over 100,000 likes, in order."""
     v = valid_snapshots(snapshots).filter(F.col("likes") > F.lit(100_000)).withColumn("ratio", rc.like_ratio())
     best = top_k_per_group(
@@ -388,7 +403,7 @@ FROM l GROUP BY 1 ORDER BY total_views DESC NULLS LAST, channel_title LIMIT 20
 
 def topk_channel_days(snapshots: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` channels with most first-title days, compared as numbers."""
-    totals = channel_day_totals(snapshots).select("channel_title", "total_trending_days")
+    totals = _channel_totals(_channel_video_days(snapshots)).select("channel_title", "total_trending_days")
     return top_k(totals, [F.desc("total_trending_days"), F.asc("channel_title")], n)
 
 
@@ -582,157 +597,47 @@ def reshape_nested_json(snapshots: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 
-def project_rename_at(spark: SparkSession, folder: str) -> DataFrame:
-    return project_rename(read_table(spark, folder, "snapshots"))
-
-
-def threshold_filter_at(spark: SparkSession, folder: str) -> DataFrame:
-    return threshold_filter(read_table(spark, folder, "snapshots"))
-
-
-def semi_join_top_videos_at(spark: SparkSession, folder: str) -> DataFrame:
-    return semi_join_top_videos(read_table(spark, folder, "snapshots"))
-
-
-def join_latest_history_at(spark: SparkSession, folder: str) -> DataFrame:
-    return join_latest_history(read_table(spark, folder, "snapshots"))
-
-
-def left_join_month_tags_at(spark: SparkSession, folder: str) -> DataFrame:
-    return left_join_month_tags(read_table(spark, folder, "snapshots"))
-
-
-def join_video_title_days_at(spark: SparkSession, folder: str) -> DataFrame:
-    return join_video_title_days(read_table(spark, folder, "snapshots"))
-
-
-def appearance_count_at(spark: SparkSession, folder: str) -> DataFrame:
-    return appearance_count(read_table(spark, folder, "snapshots"))
-
-
-def week_category_stats_at(spark: SparkSession, folder: str) -> DataFrame:
-    return week_category_stats(read_table(spark, folder, "snapshots"))
-
-
-def group_representative_at(spark: SparkSession, folder: str) -> DataFrame:
-    return group_representative(read_table(spark, folder, "snapshots"))
-
-
-def month_video_lists_at(spark: SparkSession, folder: str) -> DataFrame:
-    return month_video_lists(read_table(spark, folder, "snapshots"))
-
-
-def tag_frequency_at(spark: SparkSession, folder: str) -> DataFrame:
-    return tag_frequency(read_table(spark, folder, "snapshots"))
-
-
-def channel_date_span_at(spark: SparkSession, folder: str) -> DataFrame:
-    return channel_date_span(read_table(spark, folder, "snapshots"))
-
-
-def distinct_trending_days_at(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_trending_days(read_table(spark, folder, "snapshots"))
-
-
-def channel_day_totals_at(spark: SparkSession, folder: str) -> DataFrame:
-    return channel_day_totals(read_table(spark, folder, "snapshots"))
-
-
-def latest_per_video_at(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_per_video(read_table(spark, folder, "snapshots"))
-
-
-def latest_per_channel_video_at(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_per_channel_video(read_table(spark, folder, "snapshots"))
-
-
-def top_rows_per_category_at(spark: SparkSession, folder: str) -> DataFrame:
-    return top_rows_per_category(read_table(spark, folder, "snapshots"))
-
-
-def top_tags_per_month_at(spark: SparkSession, folder: str) -> DataFrame:
-    return top_tags_per_month(read_table(spark, folder, "snapshots"))
-
-
-def topk_videos_at(spark: SparkSession, folder: str) -> DataFrame:
-    return topk_videos(read_table(spark, folder, "snapshots"))
-
-
-def sort_periods_at(spark: SparkSession, folder: str) -> DataFrame:
-    return sort_periods(read_table(spark, folder, "snapshots"))
-
-
-def topk_channel_views_at(spark: SparkSession, folder: str) -> DataFrame:
-    return topk_channel_views(read_table(spark, folder, "snapshots"))
-
-
-def topk_channel_days_at(spark: SparkSession, folder: str) -> DataFrame:
-    return topk_channel_days(read_table(spark, folder, "snapshots"))
-
-
-def topk_categories_by_array_at(spark: SparkSession, folder: str) -> DataFrame:
-    return topk_categories_by_array(read_table(spark, folder, "snapshots"))
-
-
-def union_countries_at(spark: SparkSession, folder: str) -> DataFrame:
-    return union_countries(read_table(spark, folder, "snapshots"))
-
-
-def distinct_video_months_at(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_video_months(read_table(spark, folder, "snapshots"))
-
-
-def one_row_per_video_at(spark: SparkSession, folder: str) -> DataFrame:
-    return one_row_per_video(read_table(spark, folder, "snapshots"))
-
-
-def parse_trending_date_at(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_trending_date(read_table(spark, folder, "snapshots"))
-
-
-def week_bounds_at(spark: SparkSession, folder: str) -> DataFrame:
-    return week_bounds(read_table(spark, folder, "snapshots"))
-
-
-def month_bounds_at(spark: SparkSession, folder: str) -> DataFrame:
-    return month_bounds(read_table(spark, folder, "snapshots"))
-
-
-def format_values_at(spark: SparkSession, folder: str) -> DataFrame:
-    return format_values(read_table(spark, folder, "snapshots"))
-
-
-def default_missing_tags_at(spark: SparkSession, folder: str) -> DataFrame:
-    return default_missing_tags(read_table(spark, folder, "snapshots"))
-
-
-def split_tags_at(spark: SparkSession, folder: str) -> DataFrame:
-    return split_tags(read_table(spark, folder, "snapshots"))
-
-
-def like_ratio_at(spark: SparkSession, folder: str) -> DataFrame:
-    return like_ratio(read_table(spark, folder, "snapshots"))
-
-
-def country_from_path_values_at(spark: SparkSession, folder: str) -> DataFrame:
-    return country_from_path_values(read_table(spark, folder, "snapshots"))
-
-
-def build_struct_at(spark: SparkSession, folder: str) -> DataFrame:
-    return build_struct(read_table(spark, folder, "snapshots"))
-
-
-def array_access_at(spark: SparkSession, folder: str) -> DataFrame:
-    return array_access(read_table(spark, folder, "snapshots"))
-
-
-def reshape_nested_json_at(spark: SparkSession, folder: str) -> DataFrame:
-    return reshape_nested_json(read_table(spark, folder, "snapshots"))
-
-
-def cast_counters_at(spark: SparkSession, folder: str) -> DataFrame:
-    return cast_counters(read_table(spark, folder, "csv_batches"))
-
-
-def category_video_lists_at(spark: SparkSession, folder: str) -> DataFrame:
-    return category_video_lists(read_table(spark, folder, "snapshots"), read_table(spark, folder, "category_lists"))
+def _reading(table: str, job: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``job`` over a table of a folder."""
+    return lambda spark, folder: job(read_table(spark, folder, table))
+
+
+project_rename_at = _reading("snapshots", project_rename)
+threshold_filter_at = _reading("snapshots", threshold_filter)
+semi_join_top_videos_at = _reading("snapshots", semi_join_top_videos)
+join_latest_history_at = _reading("snapshots", join_latest_history)
+left_join_month_tags_at = _reading("snapshots", left_join_month_tags)
+join_video_title_days_at = _reading("snapshots", join_video_title_days)
+appearance_count_at = _reading("snapshots", appearance_count)
+week_category_stats_at = _reading("snapshots", week_category_stats)
+group_representative_at = _reading("snapshots", group_representative)
+month_video_lists_at = _reading("snapshots", month_video_lists)
+tag_frequency_at = _reading("snapshots", tag_frequency)
+channel_date_span_at = _reading("snapshots", channel_date_span)
+distinct_trending_days_at = _reading("snapshots", distinct_trending_days)
+channel_day_totals_at = _reading("snapshots", channel_day_totals)
+latest_per_video_at = _reading("snapshots", latest_per_video)
+latest_per_channel_video_at = _reading("snapshots", latest_per_channel_video)
+top_rows_per_category_at = _reading("snapshots", top_rows_per_category)
+top_tags_per_month_at = _reading("snapshots", top_tags_per_month)
+topk_videos_at = _reading("snapshots", topk_videos)
+sort_periods_at = _reading("snapshots", sort_periods)
+topk_channel_views_at = _reading("snapshots", topk_channel_views)
+topk_channel_days_at = _reading("snapshots", topk_channel_days)
+topk_categories_by_array_at = _reading("snapshots", topk_categories_by_array)
+union_countries_at = _reading("snapshots", union_countries)
+distinct_video_months_at = _reading("snapshots", distinct_video_months)
+one_row_per_video_at = _reading("snapshots", one_row_per_video)
+parse_trending_date_at = _reading("snapshots", parse_trending_date)
+week_bounds_at = _reading("snapshots", week_bounds)
+month_bounds_at = _reading("snapshots", month_bounds)
+format_values_at = _reading("snapshots", format_values)
+default_missing_tags_at = _reading("snapshots", default_missing_tags)
+split_tags_at = _reading("snapshots", split_tags)
+like_ratio_at = _reading("snapshots", like_ratio)
+country_from_path_values_at = _reading("snapshots", country_from_path_values)
+build_struct_at = _reading("snapshots", build_struct)
+array_access_at = _reading("snapshots", array_access)
+reshape_nested_json_at = _reading("snapshots", reshape_nested_json)
+cast_counters_at = _reading("csv_batches", cast_counters)
+category_video_lists_at = _reading("snapshots", category_video_lists)

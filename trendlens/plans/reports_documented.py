@@ -165,22 +165,22 @@ def slice_gains(valid: DataFrame, keys: list[str], anchor: Column, days: int = 7
 
 
 def weekly_winners(gains: DataFrame, dimension: DataFrame, days: int = 7) -> DataFrame:
-    """Per slice, the category with the greatest summed gain, named, with its video ids."""
+    """Per slice, the category with the greatest summed gain, named, with its video ids.
+
+    Ids are gathered for every category, as choosing the winners first would
+    compute all gains twice. Each task drops all but its best category of a
+    slice before the lists move on.
+    """
     per_category = gains.groupBy("start", "category_id").agg(
         F.count(F.lit(1)).alias("number_of_videos"),
         F.sum("gain").alias("total_views"),
         F.min("country").alias("country"),
+        F.sort_array(F.collect_list("video_id")).alias("video_ids"),
     )
     winners = top_k_per_group(
         per_category, ["start"], [F.col("total_views").desc_nulls_last(), F.asc("category_id")], 1, "_w"
     ).drop("_w")
-    # One winner per slice: bounded by the calendar, safe to broadcast.
-    ids = (
-        gains.join(F.broadcast(winners.select("start", "category_id")), ["start", "category_id"], "left_semi")
-        .groupBy("start", "category_id")
-        .agg(F.sort_array(F.collect_list("video_id")).alias("video_ids"))
-    )
-    named = name_categories(winners.join(ids, ["start", "category_id"]), dimension)
+    named = name_categories(winners, dimension)
     return named.select(
         iso("start").alias("start_date"),
         iso(F.date_add("start", days - 1)).alias("end_date"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.picking import pick_first
+from trendlens.session import written_once
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -41,9 +42,9 @@ def video_word_sets(snapshots: DataFrame) -> DataFrame:
 
 def near_duplicate_titles(snapshots: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs ``video_a < video_b`` with title-word Jaccard similarity at least ``threshold``."""
-    videos = video_word_sets(snapshots).persist()
+    videos = written_once(video_word_sets(snapshots))
     sets = videos.select("words").distinct().withColumn("set_id", F.sha2(F.to_json("words"), 256))
-    sets = sets.withColumn("n", F.size("words")).persist()
+    sets = written_once(sets.withColumn("n", F.size("words")))
 
     tokens = sets.select("set_id", "n", F.explode("words").alias("word"))
     frequency = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))

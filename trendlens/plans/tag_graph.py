@@ -2,9 +2,9 @@
 
 Two different tags are linked when some valid row carries both. Rows are
 first reduced to their distinct tag strings (a video repeats the same tags
-over many days). For components, each tag string contributes a chain over
-its sorted distinct tags, which connects exactly the same tags as all its
-pairs do, with a linear number of edges per row. PageRank needs the true
+over many days). For components, each tag string links its least tag to each
+of the others, which connects exactly the same tags as all its pairs do, with
+a linear number of edges per row and no long paths. PageRank needs the true
 neighbour sets, so it uses the pairs within each distinct tag string.
 """
 
@@ -19,6 +19,9 @@ from trendlens.plans.group_analytics import tag_pairs
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
+#: Ten steps that move no score by more than this share leave it well within 1e-6 of its final value.
+RANK_TOLERANCE = 1e-7
+
 
 def tag_sets(snapshots: DataFrame) -> DataFrame:
     """Distinct sorted tag sets of valid rows (``tags``: array of distinct tags)."""
@@ -30,18 +33,10 @@ def tag_nodes(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("tags").alias("node")).distinct()
 
 
-def chain_edges(sets: DataFrame) -> DataFrame:
-    """Consecutive tags of each sorted set: a spanning chain of the set."""
-    pairs = F.transform(
-        F.slice("tags", 1, F.greatest(F.size("tags") - 1, F.lit(1))),
-        lambda t, i: F.struct(t.alias("src"), F.col("tags")[i + 1].alias("dst")),
-    )
-    return (
-        sets.filter(F.size("tags") > 1)
-        .select(F.explode(pairs).alias("e"))
-        .select("e.src", "e.dst")
-        .distinct()
-    )
+def star_edges(sets: DataFrame) -> DataFrame:
+    """Each set's least tag with every other tag of the set."""
+    several = sets.filter(F.size("tags") > 1)
+    return several.select(F.col("tags")[0].alias("src"), F.explode(F.expr("slice(tags, 2, size(tags))")).alias("dst")).distinct()
 
 
 def pair_edges(sets: DataFrame) -> DataFrame:
@@ -54,7 +49,8 @@ def pair_edges(sets: DataFrame) -> DataFrame:
 def tag_graph_components(snapshots: DataFrame) -> DataFrame:
     """Per tag: its component (least tag reachable) and the component's size."""
     sets = tag_sets(snapshots).persist()
-    labels = connected_components(tag_nodes(sets), chain_edges(sets))
+    labels = connected_components(tag_nodes(sets), star_edges(sets))
+    sets.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("tag"), F.col("label").alias("component"), "component_size"
@@ -64,7 +60,8 @@ def tag_graph_components(snapshots: DataFrame) -> DataFrame:
 def tag_rank(snapshots: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of tags over the co-occurrence graph, with each tag's degree."""
     sets = tag_sets(snapshots).persist()
-    ranks = pagerank(tag_nodes(sets), pair_edges(sets), damping=damping)
+    ranks = pagerank(tag_nodes(sets), pair_edges(sets), damping=damping, tolerance=RANK_TOLERANCE)
+    sets.unpersist()
     return ranks.select(F.col("node").alias("tag"), "degree", "score")
 
 

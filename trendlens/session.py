@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job here: AQE re-plans shuffles and joins from
 # runtime sizes (coalescing small partitions, splitting skewed ones, turning
@@ -47,6 +47,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for results that read it more than once.
+
+    Unlike a cached table it holds no executor memory and outlives lost executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for a job's files under the shared checkpoint folder.
 

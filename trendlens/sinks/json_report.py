@@ -1,15 +1,13 @@
 """Write a report as one JSON document: ``{"<key>": [record, record, ...]}``.
 
 Records are rendered to JSON text on the executors with ``to_json`` (nulls
-kept, non-ASCII text unescaped). The document is then assembled as lines of
-text: an opening line, one line per record (each but the first led by a
-comma) and a closing line, which together are valid JSON. A document is one
-file, so its lines meet in one task; reports are bounded by their top-k
-steps or by the calendar.
+kept, non-ASCII text unescaped) and written in order as parts of a few files
+in parallel, one line per record, each led by a comma. The parts are then
+streamed one after another into the document, between an opening and a
+closing line; no task and no row ever holds more than its share of records.
 
-The finished file replaces any earlier file of the same name. It is first
-written to a fresh staging folder beside the target, then copied over the
-target with overwrite, and the staging folder (made in this call) removed.
+The finished file replaces any earlier file of the same name. The staging
+folder beside it is made and removed in the same call.
 """
 
 from __future__ import annotations
@@ -18,63 +16,46 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _hadoop(spark: SparkSession):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, conf
-
-
-def document_lines(
-    records: DataFrame, key: str, order: Sequence[Column], fields: Sequence[str] | None = None
-) -> DataFrame:
-    """The document's lines, with ``part`` and ``n`` columns that order them.
-
-    ``fields`` are the record's fields (default: every column); ``order``
-    may use other columns, such as a rank that is not written.
-    """
-    fields = list(fields) if fields is not None else records.columns
-    body = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
-    numbered = records.select(body.alias("json"), F.row_number().over(Window.orderBy(*order)).alias("n"))
-    rows = numbered.select(
-        F.lit(1).alias("part"),
-        "n",
-        F.concat(F.when(F.col("n") > 1, F.lit(",")).otherwise(F.lit("")), F.col("json")).alias("line"),
-    )
-    spark = records.sparkSession
-    head = spark.createDataFrame([(0, 0, "{" + json.dumps(key) + ":[")], "part int, n int, line string")
-    tail = spark.createDataFrame([(2, 0, "]}")], "part int, n int, line string")
-    return head.unionByName(rows).unionByName(tail)
-
-
 def write_json_document(
     records: DataFrame, key: str, order: Sequence[Column], path: str, fields: Sequence[str] | None = None
 ) -> None:
-    """Write ``records`` as one UTF-8 JSON object ``{key: [...]}`` to the file ``path``."""
+    """Write ``records`` as one UTF-8 JSON object ``{key: [...]}`` to the file ``path``.
+
+    ``fields`` are the record's fields (default: every column); ``order`` may
+    use other columns, such as a rank that is not written.
+    """
     spark = records.sparkSession
-    jvm, conf = _hadoop(spark)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
     staging = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_staging-{uuid.uuid4().hex}")
-    lines = document_lines(records, key, order, fields)
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("part", "n")
-        .select("line")
-        .write.option("lineSep", "\n")
-        .text(staging.toString())
-    )
-    parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, target, False, True, conf)
+    body = F.to_json(F.struct(*(fields or records.columns)), {"ignoreNullFields": "false"})
+    lines = records.orderBy(*order).select(F.concat(F.lit(","), body).alias("line"))
+    lines.write.option("lineSep", "\n").text(staging.toString())
+
+    parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-") and s.getLen()]
+    document = fs.create(target, True)
+    document.write((_opening(key) + "\n").encode())
+    for i, part in enumerate(sorted(parts, key=lambda part: int(part.getName().split("-")[1]))):
+        lines_in = fs.open(part)
+        if i == 0:
+            lines_in.read()  # the first record has no comma before it
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(lines_in, document, conf, False)
+        lines_in.close()
+    document.write(b"]}\n")
+    document.close()
     fs.delete(staging, True)
 
 
+def _opening(key: str) -> str:
+    return "{" + json.dumps(key) + ":["
+
+
 def read_record_count(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Number of records in a written document, read back from the file."""
-    doc = spark.read.option("multiLine", True).json(path)
-    return doc.select(F.size(F.col(key)).cast("long").alias("records"))
+    """Number of records in a written document, read back from the file: its lines but the first and last."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.where(~F.col("value").isin(_opening(key), "]}")).agg(F.count(F.lit(1)).alias("records"))
