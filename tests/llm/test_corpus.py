@@ -153,6 +153,19 @@ def test_token_files_hold_the_tokenizers_ids(docs, rows, none):
     assert tokens.token_shards(none).count() == 0
 
 
+def test_token_ids_of_texts_that_mix_white_space():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, rng = Tokenizer.from_str(definition), random.Random(4)
+    texts = ["a\tb  c", "a\u00a0b c ", " a\tb", "a\tb\n\nc", "a\t \tb", "", " "]
+    texts += ["".join(rng.choices("ab1. \n\t\r\u00a0\u2003", k=rng.randint(1, 12))) for _ in range(3000)]
+    ids, lengths = tokens.Encoder(definition).encode(texts)
+    found = [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, tokens.END_ID] for t in texts]
+
+
 def test_rules_and_tagger_for_personal_data(spark, none):
     # Addresses and numbers are made up.
     text = "é ann@mail.example.com or 10.0.0.1, 4111 1111 1111 1111; +1 (555) 555-0100, 999.1.1.1 a@b"

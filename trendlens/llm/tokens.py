@@ -52,7 +52,7 @@ def _cut(text: str) -> list[str]:
     A chunk that is a space and a word is given as the word, any other but a
     line break and a word with a space before it.
     """
-    if len(text.split()) == text.count(" ") + text.count("\n") + 1:  # one plain separator between any two words
+    if text and " ".join(text.split()) == text.replace("\n", " "):  # one plain separator between any two words, no other space
         found = text.replace("\n", " \n").split(" ")
         found[0] = " " + found[0]
     else:
