@@ -197,6 +197,16 @@ def test_word_scores_equal_the_formula(docs, rows, none, bits, monkeypatch):
     assert all(r.score < 0 for r in found) and suffix_tree.scored(none, F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_which_words_are_in_the_table(docs, monkeypatch):
+    from pyspark.sql import functions as F
+
+    found = []
+    for bits in (21, 3):
+        monkeypatch.setattr(suffix_tree, "TABLE_BITS", bits)
+        found.append(sorted(r.score for r in suffix_tree.scored(docs, F.lit(True)).collect()))
+    assert found[0] == pytest.approx(found[1], rel=1e-9)
+
+
 def test_languages_of_held_out_texts(spark, none):
     def text(language, seed):
         rng = random.Random(seed)

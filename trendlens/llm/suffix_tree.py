@@ -11,7 +11,8 @@ frequent words aren't spelt out at a loss.
 The word model needs the count of every word in all training texts. Words that
 make up at least a 2**-``TABLE_BITS`` part of the training tokens, so at most
 2**``TABLE_BITS`` words, go to the tasks as a table. All other words are
-joined to their counts by key.
+joined to their counts by key, which adds their share of the training words to
+both scores.
 """
 
 from __future__ import annotations
@@ -167,7 +168,8 @@ class Model:
 def _scorer(shared: Any):
     def score(texts: pa.Array) -> pa.Array:
         model: Model = received(shared)
-        tokens, known, logs, scores, others = [], [], [], [], []
+        tokens, known, logs, scores = [], [], [], []
+        rare_keys, leads, sizes = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(1, np.int64)]
         for _, piece in tx.pieces(texts, tx.LOWER):
             found, n = tx.words(piece), len(piece.begin)
             symbols, context, data, text = _symbols(piece, found)
@@ -182,11 +184,12 @@ def _scorer(shared: Any):
             steps = np.flatnonzero((symbols == SPACE) | (symbols == END))
             begins = np.append(0, steps[:-1] + 1)
             spelt = np.add.reduceat(model.tree.score(symbols, context, data).astype(float), begins) * np.log(10)
-            share = np.zeros(len(steps))
-            share[steps > begins] = times[: len(found.key)] / max(1, model.tokens)
-            share *= np.where(symbols[steps] == END, model.ending, 1 - model.ending)
+            share, worded = np.zeros(len(steps)), steps > begins
+            share[worded] = times[: len(found.key)] / max(1, model.tokens)
+            follows = np.where(symbols[steps] == END, model.ending, 1 - model.ending)
             with np.errstate(divide="ignore"):
-                mean = np.logaddexp(np.log(share), spelt) - np.log(2)
+                mean = np.logaddexp(np.log(share * follows), spelt) - np.log(2)
+                lead = np.append((np.log(follows) - spelt)[worded], np.full(n, -np.inf))  # an end isn't a word
             scores.append(np.bincount(text[steps], weights=mean / np.log(10), minlength=n))
             tokens.append(np.bincount(owner, minlength=n))
             known.append(np.bincount(owner, weights=frequent, minlength=n).astype(np.int64))
@@ -194,11 +197,17 @@ def _scorer(shared: Any):
             rest = np.flatnonzero(frequent == 0) if model.least > 1 else np.zeros(0, np.int64)
             rest = rest[np.argsort(owner[rest], kind="stable")]
             ends = np.searchsorted(owner[rest], np.arange(n + 1))
-            others += (keys[rest[a:b]] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+            rare_keys.append(keys[rest])
+            leads.append(lead[rest])
+            sizes.append(np.diff(ends))
         whole = (np.concatenate(v) if v else np.zeros(0) for v in (tokens, known, logs, scores))
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        others = pa.ListArray.from_arrays(
+            pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+            pa.StructArray.from_arrays([pa.array(np.concatenate(v)) for v in (rare_keys, leads)], names=["key", "lead"]),
+        )
         return pa.StructArray.from_arrays(
-            [*(pa.array(v, kind) for v, kind in zip(whole, kinds, strict=True)), pa.array(others, pa.list_(pa.int64()))],
+            [*(pa.array(v, kind) for v, kind in zip(whole, kinds, strict=True)), others],
             names=["n_tokens", "n_known", "logs", "score", "others"],
         )
 
@@ -218,22 +227,26 @@ def scored(docs: DataFrame, learns: Column) -> DataFrame:
         model.least = 1
     measured = F.arrow_udf(
         _scorer(sent(docs.sparkSession, model)),
-        "struct<n_tokens: bigint, n_known: bigint, logs: double, score: double, others: array<bigint>>",
+        "struct<n_tokens: bigint, n_known: bigint, logs: double, score: double, others: array<struct<key: bigint, lead: double>>>",
     )(F.col("text"))
     marked = staged(
         docs.select("doc_id", measured.alias("m")).select("doc_id", "m.*", F.monotonically_increasing_id().alias("position")),
         "scored-documents",
     )
     words = counted.where((F.col("kind") == WORD) & (F.col("n") < model.least)).select("key", "n")
-    others = marked.select("position", F.explode("others").alias("key")).join(words, "key").groupBy("position").agg(
-        F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs")
+    # By how much, in nats, a word's share of the training words exceeds the probability of its spelling.
+    ahead = F.log(F.col("n") / F.lit(float(max(1, model.tokens)))) + F.col("lead")
+    raised = F.greatest(ahead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(ahead)))
+    others = marked.select("position", F.inline("others")).join(words, "key").groupBy("position").agg(
+        F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"),
+        (F.sum(raised) / float(np.log(10))).alias("more_score"),
     )
     total = float(np.log10(model.tokens + model.different + 1))
     return marked.drop("others").join(others, "position", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * total).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 
