@@ -118,6 +118,16 @@ def test_benchmark_items_are_found_in_any_case(spark, none):
     assert contamination.contaminated(none, items).count() == 0 and contamination.without_benchmark(docs, items.limit(0)).count() == 4
 
 
+def test_every_item_with_one_word_changed_is_found(spark):
+    texts = [_text(i, 50).split() for i in range(1000)]
+    changed = [(i, " ".join([*_text(5000 + i, 9).split(), *t[:25], "changed", *t[26:]])) for i, t in enumerate(texts)]
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "item_id long, text string")
+    found = contamination.contaminated(spark.createDataFrame(changed, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, round(r.similarity, 6)) for r in found) == [
+        (i, i, 9, round(41 / 51, 6)) for i in range(1000)
+    ]
+
+
 def test_archive_gives_back_every_record(spark, scratch):
     page = "<p>" + "é" * 600
     pages = [(1, "u", page), (2, "u", page), (2, "u", page), (3, None, None), (4, "v", "short"), (5, "v", "short"), (None, "w", page)]

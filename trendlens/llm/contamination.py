@@ -1,13 +1,12 @@
-"""Benchmark passages inside documents, found by SimHash over windows as long as each item.
+"""Benchmark passages inside documents, found by comparing each item with windows as long as it.
 
 Texts are compared by lower-case words without punctuation. An item and a
 window of as many words match when their five-word shingles, each weighted by
 how often it occurs, have a weighted Jaccard similarity of at least
-``LEAST_SIMILARITY``. Such a window shares a shingle with the item, so only
-windows around shared shingles get a fingerprint. Fingerprints are looked up
-in four blocks of 16 bits: two that differ in at most ``RADIUS`` bits differ
-in at most three within some block, and the index lists every item under all
-values that near. The exact similarity then decides.
+``LEAST_SIMILARITY``. For that, a fixed least number of the window's shingles
+must occur in the item. An inverted index of the items' shingles gives their
+places in a text; only where enough of them lie within one window is the
+similarity computed, so no match is missed.
 
 Benchmark items are taken in blocks of bounded size, each compared with all
 documents, so the index that tasks receive never grows with the benchmark.
@@ -16,7 +15,6 @@ documents, so the index that tasks receive never grows with the benchmark.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +28,13 @@ from trendlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
-RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 ITEMS_AT_ONCE = 1000
 
 MATCHES = "array<struct<item: int, similarity: double, first_word: bigint, n_words: bigint>>"
 
 
-def _fingerprint(keys: np.ndarray) -> np.ndarray:
-    """±1 for each bit of each key."""
-    return np.unpackbits(keys.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little") * np.int32(2) - 1
-
-
-def _packed(sums: np.ndarray) -> np.ndarray:
-    return np.packbits(sums > 0, axis=1, bitorder="little").view("<u8").ravel()
-
-
 class ItemIndex:
-    """Some items' shingles, and their fingerprints listed by blocks."""
+    """Some items' shingles, and the items that have each shingle."""
 
     def __init__(self, texts: list[str | None]) -> None:
         self.sizes, shingles = np.zeros(len(texts), np.int64), []
@@ -67,33 +54,6 @@ class ItemIndex:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys & np.uint64(0xFFFFF)] = True
 
-        prints = [_packed(_fingerprint(s).sum(axis=0, keepdims=True)) for s in shingles if len(s)]
-        self.prints = np.zeros(len(texts), np.uint64)
-        self.prints[self.sizes > 0] = np.concatenate(prints or [np.zeros(0, np.uint64)])
-        flips = np.array(
-            [sum(1 << b for b in c) for n in range(BLOCK_RADIUS + 1) for c in combinations(range(BLOCK_BITS), n)]
-        )
-        self.near = []
-        for block in range(BLOCKS):
-            values = (self.prints >> np.uint64(BLOCK_BITS * block)).astype(np.int64) & 0xFFFF
-            values = (values[:, None] ^ flips).ravel()
-            items = np.repeat(np.arange(len(texts), dtype=np.int32), len(flips))
-            order = np.argsort(values, kind="stable")
-            self.near.append((np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1)), items[order]))
-
-    def near_items(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a fingerprint's index and an item within ``RADIUS`` bits of it."""
-        pairs = []
-        for block, (begin, items) in enumerate(self.near):
-            values = (prints >> np.uint64(BLOCK_BITS * block)).astype(np.int64) & 0xFFFF
-            counts = begin[values + 1] - begin[values]
-            of = np.repeat(np.arange(len(prints)), counts)
-            at = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + begin[values][of]
-            candidate = items[at]
-            close = np.bitwise_count(prints[of] ^ self.prints[candidate]) <= RADIUS
-            pairs.append(of[close] * len(self.sizes) + candidate[close])
-        return np.divmod(np.unique(np.concatenate(pairs)), max(1, len(self.sizes)))
-
     def similarity(self, item: int, shingles: np.ndarray) -> float:
         keys, counts = self.shingles[item]
         at = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
@@ -114,24 +74,26 @@ def _matches(index: ItemIndex, found: tx.Words, n_texts: int) -> Iterator[tuple[
         of = np.repeat(np.arange(len(hits)), high - low)
         items = index.owner[np.arange(len(of)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[of]]
         fits = index.lengths[items] == size
-        wanted = np.unique(np.stack([found.text[hits[of[fits]]], index.sizes[items[fits]], hits[of[fits]]], 1), axis=0)
-        groups = np.flatnonzero(np.any(np.diff(wanted[:, :2], axis=0, prepend=-1), axis=1))
-        for group in np.split(wanted, groups[1:]) if len(wanted) else ():
-            text, length = int(group[0, 0]), int(group[0, 1])
-            first, last = int(ends[text]), int(ends[text + 1])
-            length = min(length, last - first)
-            for run in np.split(group[:, 2], np.flatnonzero(np.diff(group[:, 2]) > length) + 1):
-                begin = max(first, int(run[0]) - length + size)
-                stop = min(last - length, int(run[-1])) + 1
-                bits = np.cumsum(_fingerprint(shingles[begin : stop + length - size]), axis=0)
-                bits = np.concatenate([np.zeros((1, 64), bits.dtype), bits])
-                windows, near = index.near_items(_packed(bits[length - size + 1 :] - bits[: stop - begin]))
-                for window, item in zip(windows.tolist(), near.tolist(), strict=True):
-                    if index.lengths[item] == size and min(index.sizes[item], last - first) == length:
-                        at = begin + window
-                        alike = index.similarity(item, shingles[at : at + length - size + 1])
-                        if alike >= LEAST_SIMILARITY and (alike, -at) > best.get((text, item), (0.0, 0, 0))[:2]:
-                            best[text, item] = alike, -at, length
+        items, places = items[fits], hits[of[fits]]
+        order = np.lexsort((places, items, found.text[places]))
+        items, places = items[order], places[order]
+        texts = found.text[places]
+        lengths = np.minimum(index.sizes[items], ends[texts + 1] - ends[texts])
+        both = lengths + index.sizes[items] - 2 * (size - 1)  # shingles of a window and of the item
+        needed = np.ceil(both * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) - 1e-6).astype(np.int64)
+        last = np.arange(len(places)) + needed - 1
+        inside = last < len(places)
+        last = np.where(inside, last, 0)
+        dense = inside & (texts[last] == texts) & (items[last] == items) & (places[last] - places <= lengths - size)
+        for at in np.flatnonzero(dense).tolist():
+            text, item, length = int(texts[at]), int(items[at]), int(lengths[at])
+            # The windows in which this is the first of the item's shingles, and that reach the last one needed.
+            before = int(places[at - 1]) + 1 if at and texts[at - 1] == text and items[at - 1] == item else 0
+            begin = max(int(ends[text]), int(places[last[at]]) - length + size, before)
+            for window in range(begin, min(int(ends[text + 1]) - length, int(places[at])) + 1):
+                alike = index.similarity(item, shingles[window : window + length - size + 1])
+                if alike >= LEAST_SIMILARITY and (alike, -window) > best.get((text, item), (0.0, 0, 0))[:2]:
+                    best[text, item] = alike, -window, length
     for (text, item), (alike, at, length) in sorted(best.items()):
         yield text, item, alike, -at - int(ends[text]), length
 
