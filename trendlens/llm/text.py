@@ -1,7 +1,7 @@
 """Words and lines of many texts at once, as numpy arrays over their UTF-8 bytes.
 
-Texts are joined with a byte that UTF-8 never uses, in pieces of a few
-megabytes (a longer text makes a piece of its own), so a batch needs a few
+Texts are joined with a byte that UTF-8 never uses, in pieces of half a
+megabyte (a longer text makes a piece of its own), so a batch needs a few
 array operations whatever its number of texts. Words and lines get 64-bit
 polynomial keys; two different words share a key with a chance of about
 2**-64.
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SEPARATOR = 0xFF
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 19
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
