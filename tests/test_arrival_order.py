@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import canonical, spark_rows
 from trendlens.operators.graph import connected_components
 from trendlens.plans import loads
-from trendlens.sources.csv_batches import _tokenize
+from trendlens.sources.csv_batches import split_records
 from trendlens.sources.tables import read_table
 from trendlens.streaming import snapshot_streams
 
@@ -40,7 +40,7 @@ def test_stream_keeps_old_files_and_late_rows(spark, data_dir, scratch):
 
 def test_carriage_returns_and_long_fields_are_text():
     long = "x" * 200_000
-    assert _tokenize(f'a,b\r\n1,x\ry\r\n2,"{long}\r"\n') == [["a", "b"], ["1", "x\ry"], ["2", long + "\r"]]
+    assert list(split_records(f'a,b\r\n1,x\ry\r\n2,"{long}\r"\n')) == [["a", "b"], ["1", "x\ry"], ["2", long + "\r"]]
 
 
 def test_unfinished_components_are_an_error(spark):

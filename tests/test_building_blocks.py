@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, canonical, spark_rows
 from trendlens.plans import building_blocks as bb
+from trendlens.plans import csv_ingest
 from trendlens.plans import reports_coded as rc
 from trendlens.plans import reports_documented as rd
 from trendlens.sources.tables import read_table
@@ -30,7 +31,6 @@ CASES = [
     ("top_rows_per_category", bb.top_rows_per_category_at, bb.TOP_ROWS_PER_CATEGORY_SQL),
     ("topk_videos", bb.topk_videos_at, bb.TOPK_VIDEOS_SQL),
     ("topk_channel_views", bb.topk_channel_views_at, bb.TOPK_CHANNEL_VIEWS_SQL),
-    ("union_countries", bb.union_countries_at, bb.UNION_COUNTRIES_SQL),
     ("distinct_video_months", bb.distinct_video_months_at, bb.DISTINCT_VIDEO_MONTHS_SQL),
     ("one_row_per_video", bb.one_row_per_video_at, bb.ONE_ROW_PER_VIDEO_SQL),
     ("parse_trending_date", bb.parse_trending_date_at, bb.PARSE_TRENDING_DATE_SQL),
@@ -111,3 +111,17 @@ def test_split_tags_and_cast_counters(spark, data_dir):
     counters = bb.cast_counters_at(spark, folder)
     assert dict(counters.dtypes)["views"] == "bigint"
     assert counters.filter(F.col("views").isNull()).count() > 0
+
+
+def test_union_matches_columns_by_name_and_keeps_every_row(spark, data_dir):
+    a = spark.createDataFrame([(1, "x")], "n long, t string")
+    b = spark.createDataFrame([("y", 2.0), ("y", 2.0)], "t string, more double")
+    assert sorted(map(tuple, bb.united({"a": a, "b": b}).select("input", "n", "t", "more").collect()), key=str) == [
+        ("a", 1, "x", None), ("b", None, "y", 2.0), ("b", None, "y", 2.0)
+    ]
+    folder = os.path.join(data_dir, "odd")
+    found = bb.union_countries_at(spark, folder).groupBy("input").agg(F.sum("rows").alias("n")).collect()
+    accepted = csv_ingest.snapshot_csv_ingest_at(spark, folder).count()
+    assert {r.input: r.n for r in found} == {
+        "snapshots": read_table(spark, folder, "snapshots").count(), "csv_batches": accepted
+    }

@@ -5,10 +5,12 @@ import os
 import re
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.oracle import canonical, spark_rows
 from trendlens.plans import csv_ingest
+from trendlens.sources import csv_batches
 from trendlens.sources.tables import read_table
 
 COLUMNS = ["video_id", "trending_date", "title", "channel_title", "category_id", "tags",
@@ -150,3 +152,29 @@ def test_write_ingest_tables(spark, data_dir, scratch):
     csv_ingest.write_csv_ingest(batches, os.path.join(scratch, "rows"), os.path.join(scratch, "rejects"))
     assert spark.read.parquet(os.path.join(scratch, "rows")).count() == csv_ingest.snapshot_csv_ingest(batches).count()
     assert spark.read.parquet(os.path.join(scratch, "rejects")).count() > 0
+
+
+# Made-up deliveries: fields that hold whole numbers and line breaks, and short and long records.
+def _delivery(spark, *lines, batch_id=1):
+    row = (batch_id, "/landing/2017-12-01/GBvideos.csv", dt.datetime(2017, 12, 1), "\n".join(lines))
+    return spark.createDataFrame([row], "batch_id long, path string, delivered_at timestamp, content string")
+
+
+def test_records_leave_a_file_in_batches(monkeypatch):
+    monkeypatch.setattr(csv_batches, "BATCH_RECORDS", 7)
+    long = "n,text\n" + "".join(f'{i},"a\n{i}"\n' for i in range(1000))
+    files = pa.RecordBatch.from_pydict({"batch_id": [1, 2, 3, 4], "content": [long, "", "x", None]})
+    batches = list(csv_batches.record_batches(iter([files])))
+    assert max(b.num_rows for b in batches) == 7
+    rows = [r for b in batches for r in b.to_pylist()]
+    assert [r["fields"] for r in rows if r["batch_id"] == 1] == [None, *([str(i), f"a\n{i}"] for i in range(1000))]
+    assert [(r["batch_id"], r["record_no"], r["header"]) for r in rows[1001:]] == [(2, 0, []), (3, 0, ["x"]), (4, 0, [])]
+
+
+def test_inferred_types_fit_values_of_short_records_and_line_breaks(spark):
+    batch = _delivery(spark, "video_id,views,likes,other", "a,1,5,2.5", "b,many", 'c,3,"12\n",7,8')
+    assert {r.column_name: r.inferred_type for r in csv_ingest.csv_schema_inference(batch).collect()} == {
+        "video_id": "string", "views": "string", "likes": "string", "other": "double",
+    }
+    loaded = csv_ingest.inferred_load(batch).orderBy("video_id").collect()
+    assert [(r.views, r.likes, r.other) for r in loaded] == [("1", "5", 2.5), ("many", None, None), ("3", "12\n", 7.0)]

@@ -8,7 +8,8 @@ expressions and operators as the reports.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from trendlens.plans import reports_documented as rd
 from trendlens.sources.csv_batches import COUNTER_COLUMNS
 from trendlens.sources.snapshots import VALID_SNAPSHOTS_SQL, valid_snapshots
 from trendlens.sources.tables import read_table
-from trendlens.plans.csv_ingest import ingest_records
+from trendlens.plans.csv_ingest import accepted_snapshots, ingest_records
 
 V = VALID_SNAPSHOTS_SQL
 
@@ -418,19 +419,21 @@ def topk_categories_by_array(snapshots: DataFrame, n: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- set operations
 
 
-def union_countries(snapshots: DataFrame) -> DataFrame:
-    """The countries' rows taken together: rows and files per country."""
-    derived = snapshots.select(country_from_path("source_file").alias("country"), "source_file")
-    return derived.groupBy("country").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files")
-    )
+def united(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of several inputs, with the name of each row's input as ``input``.
 
+    Columns are matched by name in any order; one that an input lacks is null there.
+    """
+    named = [df.withColumn("input", F.lit(name)) for name, df in inputs.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
-UNION_COUNTRIES_SQL = """
-SELECT substr(regexp_extract(source_file, '[^/]*$'), 1, 2) AS country, count(*) AS rows,
-       count(DISTINCT source_file) AS files
-FROM snapshots GROUP BY 1
-"""
+
+def union_countries(snapshots: DataFrame, batches: DataFrame) -> DataFrame:
+    """Loaded snapshots and the accepted records of delivered files taken together: rows and files per country and input."""
+    rows = united({"snapshots": snapshots, "csv_batches": accepted_snapshots(batches).drop("country", "day")})
+    return rows.groupBy(country_from_path("source_file").alias("country"), "input").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files")
+    )
 
 
 def distinct_video_months(snapshots: DataFrame) -> DataFrame:
@@ -625,7 +628,6 @@ sort_periods_at = _reading("snapshots", sort_periods)
 topk_channel_views_at = _reading("snapshots", topk_channel_views)
 topk_channel_days_at = _reading("snapshots", topk_channel_days)
 topk_categories_by_array_at = _reading("snapshots", topk_categories_by_array)
-union_countries_at = _reading("snapshots", union_countries)
 distinct_video_months_at = _reading("snapshots", distinct_video_months)
 one_row_per_video_at = _reading("snapshots", one_row_per_video)
 parse_trending_date_at = _reading("snapshots", parse_trending_date)
@@ -641,3 +643,7 @@ array_access_at = _reading("snapshots", array_access)
 reshape_nested_json_at = _reading("snapshots", reshape_nested_json)
 cast_counters_at = _reading("csv_batches", cast_counters)
 category_video_lists_at = _reading("snapshots", category_video_lists)
+
+
+def union_countries_at(spark: SparkSession, folder: str) -> DataFrame:
+    return union_countries(read_table(spark, folder, "snapshots"), read_table(spark, folder, "csv_batches"))

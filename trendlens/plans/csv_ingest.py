@@ -2,8 +2,7 @@
 
 ``snapshot_csv_ingest`` turns each distinct delivery into typed snapshot
 rows and sets bad records aside with a reason; ``csv_batch_quality`` counts
-records per delivered file (redeliveries flagged) using array functions on
-each file's records, without exploding them; ``csv_schema_inference``
+records per delivered file (redeliveries flagged); ``csv_schema_inference``
 proposes a type for every header column from all delivered values.
 """
 
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 from trendlens.functions.dates import list_day
 from trendlens.sources.csv_batches import (
     CSV_COLUMNS,
+    file_records,
     first_deliveries,
     header_field,
-    parsed_files,
     rejection,
     typed_records,
     with_duplicate_of,
@@ -46,7 +45,7 @@ INGEST_COLUMNS = [
 
 def ingest_records(batches: DataFrame) -> DataFrame:
     """Every record of every distinct delivery, typed, with its rejection reason (or null)."""
-    return typed_records(parsed_files(first_deliveries(batches)))
+    return typed_records(file_records(first_deliveries(batches)))
 
 
 def snapshot_csv_ingest(batches: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def snapshot_csv_ingest(batches: DataFrame) -> DataFrame:
 
 def accepted_snapshots(batches: DataFrame) -> DataFrame:
     """Accepted records of each distinct delivery in the clean snapshot table's shape."""
-    records = typed_records(parsed_files(first_deliveries(batches)), keep=("delivered_at",))
+    records = typed_records(file_records(first_deliveries(batches)), keep=("delivered_at",))
     accepted = records.filter(F.col("reason").isNull()).withColumnRenamed("delivered_at", "ingested_at")
     return accepted.select(*SNAPSHOT_COLUMNS, "country", "day")
 
@@ -85,19 +84,22 @@ def write_csv_ingest(batches: DataFrame, snapshot_path: str, quarantine_path: st
 
 
 def csv_batch_quality(batches: DataFrame) -> DataFrame:
-    """Per delivered file: records, accepted, rejected, repeated, and the file it repeats."""
-    files = parsed_files(with_duplicate_of(batches))
-    rejected = F.size(F.filter("records", lambda r: rejection(r, F.col("header")).isNotNull()))
-    return files.select(
-        "batch_id",
-        "path",
-        "delivered_at",
-        F.size("records").cast("long").alias("records"),
-        (F.size("records") - rejected).cast("long").alias("accepted"),
-        rejected.cast("long").alias("rejected"),
-        (F.size("records") - F.size(F.array_distinct("records"))).cast("long").alias("repeated"),
-        "duplicate_of",
-    )
+    """Per delivered file: records, accepted, rejected, repeated, and the file it repeats.
+
+    Equal records of a file are counted together first, which tells how many
+    are repeats and combines before the shuffle.
+    """
+    file = ["batch_id", "path", "delivered_at", "duplicate_of"]
+    records = file_records(with_duplicate_of(batches).select(*file, "content"))
+    is_data = F.col("record_no") > 0
+    different = records.groupBy(*file, "header", "fields").agg(F.count(F.when(is_data, 1)).alias("n"))
+    rejected = F.sum(F.when(rejection(F.col("fields"), F.col("header")).isNotNull(), F.col("n")).otherwise(0))
+    return different.groupBy(*file).agg(
+        F.sum("n").alias("records"),
+        (F.sum("n") - rejected).alias("accepted"),
+        rejected.alias("rejected"),
+        (F.sum("n") - F.count(F.when(F.col("n") > 0, 1))).alias("repeated"),
+    ).select("batch_id", "path", "delivered_at", "records", "accepted", "rejected", "repeated", "duplicate_of")
 
 
 # Candidate types from narrowest to widest; a column gets the narrowest type
@@ -108,29 +110,27 @@ INFERRED_TYPES = ["boolean", "int", "bigint", "double", "date", "string"]
 def csv_schema_inference(batches: DataFrame) -> DataFrame:
     """Propose a type for every header column from the values of all delivered files.
 
-    Each distinct delivery's records with the header's field count are read
-    as (column, value) pairs. A value fits ``int``/``bigint`` when it is a
+    Each distinct delivery's records are read as (column, value) pairs. Fields
+    that a short record lacks count as empty; surplus ones have no column. A
+    value fits ``int``/``bigint`` when it is a
     plain decimal integer in range, ``double`` when it is numeric, ``date``
     when it is a ``yy.dd.MM`` list day, and ``boolean`` when it is
     true/false. The column gets the narrowest type every non-empty value
     fits (integers widen to double), else ``string``. Counting is a plain
     aggregation per column, combined map-side.
     """
-    files = parsed_files(first_deliveries(batches))
-    records = files.select("header", F.explode("records").alias("fields")).filter(
-        F.size("fields") == F.size("header")
-    )
+    records = file_records(first_deliveries(batches).select("content")).where("record_no > 0")
     cells = records.select(F.explode(F.arrays_zip("header", "fields")).alias("cell")).select(
         F.col("cell.header").alias("column_name"), F.col("cell.fields").alias("value")
-    )
+    ).where("column_name is not null")
     v = F.col("value")
     non_empty = v.isNotNull() & (v != F.lit(""))
-    is_int = v.rlike(r"^[+-]?[0-9]+$")
+    is_int = v.rlike(r"\A[+-]?[0-9]+\z")
     fits = {
         "boolean": F.lower(v).isin("true", "false"),
         "int": is_int & v.try_cast("int").isNotNull(),
         "bigint": is_int & v.try_cast("bigint").isNotNull(),
-        "double": v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+        "double": v.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
         "date": list_day(v).isNotNull(),
     }
     counts = cells.groupBy("column_name").agg(
@@ -172,7 +172,7 @@ def inferred_load(batches: DataFrame) -> DataFrame:
     proposed = csv_schema_inference(batches).select("column_name", "inferred_type").collect()
     types = {name: kind for name, kind in proposed if name not in ("source_file", "ingested_at")}
     names = [c for c in CSV_COLUMNS if c in types] + sorted(set(types) - set(CSV_COLUMNS))
-    records = parsed_files(batches).select("path", "delivered_at", "header", F.explode("records").alias("fields"))
+    records = file_records(batches.select("path", "delivered_at", "content")).where("record_no > 0")
 
     def typed(name: str) -> Column:
         text = F.nullif(header_field(F.col("fields"), F.col("header"), name), F.lit(""))

@@ -7,20 +7,21 @@ byte-order mark, end lines in LF or CRLF, and quote fields with ``"``
 breaks). Columns are taken by header name, in any order; extra columns are
 ignored.
 
-Only tokenising a file into records is done in Python, by a vectorised
-pandas UDF running the standard ``csv`` reader over each file's text inside
-the task that holds it. Everything after that is Spark: picking columns by
-header position, validation, typing, de-duplicating deliveries and counting.
+Only splitting a file into records is done in Python, by the standard ``csv``
+reader in the task that holds the file. Records leave it in batches, a row
+each, so a file's records are never together in one row or in memory. Everything
+after that is Spark: picking columns by header position, validation, typing,
+de-duplicating deliveries and counting.
 """
 
 from __future__ import annotations
 
 import csv
-import io
 import re
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,61 +55,98 @@ REASON_BAD_DATE = "trending_date is not a yy.dd.MM date"
 
 _BYTE_ORDER_MARK = "﻿"
 
+# A batch of records is passed on once it has so many records or characters.
+BATCH_RECORDS = 4096
+BATCH_CHARACTERS = 4 << 20
+
 # Ship this module's functions to executors by value, so Python workers can run
-# the tokeniser without the package being installed where they start.
+# the CSV reader without the package being installed where they start.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _tokenize(text: str | None, escape: str | None = None) -> list[list[str]]:
-    if text is None:
-        return []
-    if text.startswith(_BYTE_ORDER_MARK):
-        text = text[len(_BYTE_ORDER_MARK):]
+def split_records(text: str | None, escape: str | None = None) -> Iterator[list[str]]:
+    """A file's records, header first, read line by line; blank lines are skipped."""
+    text = text or ""
     unused = (c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
     marks: dict[str, str] = {}
-    marked = text
+    quote = lone = ""
     if escape and escape + '"' in text:
-        marks[next(unused)] = '"'
-        marked = marked.replace(escape + '"', next(iter(marks)))
+        quote = next(unused)
+        marks[quote] = '"'
     # The reader would end a record at a carriage return that has no line feed; here that is text.
-    if re.search("\r(?!\n)", marked):
+    if re.search("\r(?!\n)", text):
         lone = next(unused)
         marks[lone] = "\r"
-        marked = re.sub("\r(?!\n)", lone, marked)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    reader = csv.reader(io.StringIO(marked, newline=""), quotechar='"', doublequote=True, strict=False)
-    if not marks:
-        return [record for record in reader if record]
-    meant = str.maketrans(marks)
-    return [[field.translate(meant) for field in record] for record in reader if record]
-
 
-def tokenize_csv(content: Column, escape: str | None = None) -> Column:
-    """Split each file's text into records of fields; the header is record 0.
+    def lines() -> Iterator[str]:
+        start = len(_BYTE_ORDER_MARK) if text.startswith(_BYTE_ORDER_MARK) else 0
+        while start < len(text):
+            end = text.find("\n", start) + 1 or len(text)
+            line, start = text[start:end], end
+            if quote:
+                line = line.replace(f'{escape}"', quote)
+            yield re.sub("\r(?!\n)", lone, line) if lone else line
 
-    Blank lines are skipped. Field text is kept exactly, line breaks inside
-    quoted fields included. With ``escape`` set, a double quote after that
-    character is text and the character itself is dropped; elsewhere it is text.
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    meant = str.maketrans(marks)
+    for record in csv.reader(lines(), quotechar='"', doublequote=True, strict=False):
+        if record:
+            yield [field.translate(meant) for field in record] if marks else record
+
+
+def record_batches(batches: Iterator[pa.RecordBatch], escape: str | None = None) -> Iterator[pa.RecordBatch]:
+    """The records of files given with their text in the last column, in batches of bounded size."""
+    for batch in batches:
+        columns, texts = batch.columns[:-1], batch.column(batch.num_columns - 1)
+        rows: list[tuple[int, list[str], int, list[str] | None]] = []
+        characters = 0
+
+        def gathered() -> pa.RecordBatch:
+            of, headers, numbers, fields = zip(*rows, strict=True)
+            return pa.RecordBatch.from_arrays(
+                [
+                    *(c.take(pa.array(of, pa.int64())) for c in columns),
+                    pa.array(headers, pa.list_(pa.string())),
+                    pa.array(numbers, pa.int64()),
+                    pa.array(fields, pa.list_(pa.string())),
+                ],
+                names=[*batch.schema.names[:-1], "header", "record_no", "fields"],
+            )
+
+        for i in range(batch.num_rows):
+            records = split_records(texts[i].as_py(), escape)
+            header = next(records, [])
+            rows.append((i, header, 0, None))
+            for number, record in enumerate(records, 1):
+                rows.append((i, header, number, record))
+                characters += sum(map(len, record))
+                if len(rows) >= BATCH_RECORDS or characters >= BATCH_CHARACTERS:
+                    yield gathered()
+                    rows, characters = [], 0
+        if rows:
+            yield gathered()
+
+
+def file_records(files: DataFrame, escape: str | None = None) -> DataFrame:
+    """A row for each record of each file, with the file's columns in place of its ``content``.
+
+    ``fields`` holds the record's text and ``header`` the file's column names.
+    ``record_no`` counts from 1; each file also has a row 0 without fields, so
+    one without records (or without any text) still shows. Field text is kept
+    exactly, line breaks inside quoted fields included. With ``escape`` set, a
+    double quote after that character is text and the character itself is
+    dropped; elsewhere it is text.
     """
+    about = files.drop("content")
+    texts_type = T.ArrayType(T.StringType())
+    schema = T.StructType([
+        *about.schema.fields,
+        T.StructField("header", texts_type),
+        T.StructField("record_no", T.LongType()),
+        T.StructField("fields", texts_type),
+    ])
 
-    @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-    def records(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: _tokenize(text, escape))
-
-    return records(content)
-
-
-def parsed_files(batches: DataFrame, escape: str | None = None) -> DataFrame:
-    """One row per file: ``header`` and ``records`` (data records, header excluded)."""
-    tokens = batches.withColumn("_tokens", tokenize_csv(F.col("content"), escape))
-    return tokens.withColumns(
-        {
-            "header": F.coalesce(F.col("_tokens")[0], F.array().cast("array<string>")),
-            "records": F.when(
-                F.size("_tokens") > 1, F.slice("_tokens", 2, F.greatest(F.size("_tokens") - 1, F.lit(1)))
-            ).otherwise(F.array().cast("array<array<string>>")),
-        }
-    ).drop("_tokens")
+    return files.select(*about.columns, "content").mapInArrow(lambda batches: record_batches(batches, escape), schema)
 
 
 def header_field(fields: Column, header: Column, name: str) -> Column:
@@ -132,25 +170,18 @@ def _decimal(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(type_name))
 
 
-def typed_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per data record with its reason, typed columns and provenance.
+def typed_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each data record of ``file_records`` with its reason, typed columns and provenance.
 
-    ``record_no`` is the 1-based position of the record after the header;
-    columns named in ``keep`` are carried over from the file row.
+    ``record_no`` is the record's place after the header, from 1; columns named
+    in ``keep`` are carried over.
     """
-    records = files.select(
-        "batch_id",
-        "path",
-        "header",
-        *keep,
-        F.posexplode("records").alias("record_no", "fields"),
-    )
     empty_is_null = {name: F.nullif(header_field(F.col("fields"), F.col("header"), name), F.lit("")) for name in CSV_COLUMNS}
-    typed = records.select(
+    typed = records.where("record_no > 0").select(
         "batch_id",
         F.col("path").alias("source_file"),
         country_from_path(F.col("path")).alias("country"),
-        (F.col("record_no") + 1).alias("record_no"),
+        "record_no",
         "fields",
         rejection(F.col("fields"), F.col("header")).alias("reason"),
         *keep,

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.sources.csv_batches import parsed_files, typed_records
+from trendlens.sources.csv_batches import file_records, typed_records
 from trendlens.sources.snapshots import SNAPSHOT_COLUMNS
 
 CATEGORY_LIST_SCHEMA = (
@@ -44,7 +44,7 @@ def read_snapshot_csv(spark: SparkSession, paths: str | Sequence[str], escape: s
     and so are counters that are not integers. ``escape`` names the character
     that makes a double quote after it text, for files written that way.
     """
-    records = typed_records(parsed_files(read_csv_files(spark, paths), escape), keep=("delivered_at",))
+    records = typed_records(file_records(read_csv_files(spark, paths), escape), keep=("delivered_at",))
     return records.withColumnRenamed("delivered_at", "ingested_at").select(*SNAPSHOT_COLUMNS)
 
 

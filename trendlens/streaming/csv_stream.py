@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.sources.csv_batches import CSV_BATCH_SCHEMA, parsed_files, typed_records
+from trendlens.sources.csv_batches import CSV_BATCH_SCHEMA, file_records, typed_records
 from trendlens.streaming.epochs import MAX_FILE_AGE, read_epochs, run_available, write_epoch
 
 STREAM_INGEST_COLUMNS = [
@@ -55,7 +55,7 @@ def run_csv_file_ingest(
     )
 
     def ingest(batch: DataFrame, epoch: int) -> None:
-        records = typed_records(parsed_files(batch)).cache()
+        records = typed_records(file_records(batch)).cache()
         write_epoch(records.filter(F.col("reason").isNull()).select(*STREAM_INGEST_COLUMNS, "batch_id"), accepted_path, epoch)
         write_epoch(
             records.filter(F.col("reason").isNotNull()).select("batch_id", "source_file", "record_no", "fields", "reason"),
