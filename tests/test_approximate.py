@@ -99,3 +99,19 @@ def test_near_duplicates_at_the_threshold(spark):
     ).withColumn("ingested_at", F.lit("2017-12-01").cast("timestamp"))
     got = {(r.video_a, r.video_b): r.similarity for r in similarity.near_duplicate_titles(df).collect()}
     assert got == {("v1", "v2"): 0.8, ("v2", "v4"): 0.8, ("v1", "v4"): 1.0}
+
+
+def test_top_tags_stay_within_the_sketchs_error(spark):
+    # Made-up videos: a few frequent tags among far more rare ones than the sketch tracks.
+    frequent = {f"t{i}": 1500 - 100 * i for i in range(12)}
+    rows = spark.range(2000).select(
+        F.concat(F.lit("v"), "id").alias("video_id"), F.lit("17.30.11").alias("trending_date"),
+        F.concat_ws("|", *(F.when(F.pmod(F.col("id") * 7, F.lit(2000)) < n, F.lit(t)) for t, n in frequent.items()),
+                    *(F.concat(F.lit(f"r{k}-"), "id") for k in range(4))).alias("tags"),
+        F.lit("/x/USvideos.csv").alias("source_file"), F.lit("2017-12-01").cast("timestamp").alias("ingested_at"),
+    )
+    tracked, places = 1500, 2048
+    got = ap.approx_top_tags_by_period(rows.repartition(8), tracked=tracked).collect()
+    off = 3.5 / places * (sum(frequent.values()) + 4 * 2000)
+    assert [r.rank for r in got] == list(range(1, 11)) and {r.tag for r in got} == {f"t{i}" for i in range(10)}
+    assert all(abs(r.count_est - frequent[r.tag]) <= off for r in got)

@@ -2,8 +2,9 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
 registers merge map-side; quantiles use Spark's mergeable quantile summary
-(``percentile_approx``). Both make one pass and never gather a group's
-values in one place. Error parameters are chosen from the stated bounds.
+(``percentile_approx``); frequent tags use its frequent-items sketch
+(``approx_top_k``). All make one pass and never gather a group's values in one
+place. Error parameters are chosen from the stated bounds.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.dates import month_start
-from trendlens.operators.picking import top_k_per_group
-from trendlens.plans.reports_documented import first_day, slice_tag_videos
+from trendlens.functions.dates import month_start, slice_start
+from trendlens.functions.tags import NO_TAGS, tag_items
+from trendlens.plans.reports_documented import first_day
 from trendlens.sources.snapshots import VALID_SNAPSHOTS_SQL, valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -22,6 +23,14 @@ from trendlens.sources.tables import read_table
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
+# Tags that a slice's sketch tracks. A count is off by at most 3.5 / 32768 of all
+# tags on videos (the sketch has 4/3 as many places), which stays within 1% of
+# the videos as long as they carry fewer than 93 tags on average.
+TRACKED_TAGS = 24_576
+# Sketches are merged in so many groups per slice before the last merge.
+MERGE_GROUPS = 64
+# The best of so many candidates are ranked, so that equal counts at the last rank are settled by tag.
+CANDIDATES = 1000
 
 
 def approx_distinct_videos_by_country_month(snapshots: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -73,20 +82,34 @@ GROUP BY ALL HAVING max(v.views) IS NOT NULL
 """
 
 
-def approx_top_tags_by_period(snapshots: DataFrame, days: int = 30, n: int = 10) -> DataFrame:
-    """The ``n`` tags on most distinct videos per ``days``-long slice, ranked.
+def approx_top_tags_by_period(
+    snapshots: DataFrame, days: int = 30, n: int = 10, tracked: int = TRACKED_TAGS
+) -> DataFrame:
+    """The ``n`` tags on most distinct videos per ``days``-long slice, ranked, in fixed memory per slice.
 
-    Counts are computed exactly with two-level aggregation over distinct
-    (slice, video, tag) keys, which spills rather than growing memory and so
-    stays bounded for any vocabulary; exact counts meet every stated error
-    bound. The per-slice ranking keeps at most ``n`` rows per slice in each
-    task before the shuffle.
+    A video's tags in a slice meet once, so each counts once, and go straight
+    into a sketch of the task's most frequent tags. Only sketches are shuffled
+    from there on, however many tags there are. Up to ``tracked`` different
+    tags the counts are exact.
     """
     v = valid_snapshots(snapshots)
-    triples = slice_tag_videos(v, first_day(v), days)
-    counts = triples.groupBy("start", "tag").agg(F.count(F.lit(1)).alias("count_est"))
-    top = top_k_per_group(counts, ["start"], [F.desc("count_est"), F.asc("tag")], n, "rank")
-    return top.select(F.col("start").alias("start_date"), "rank", "tag", "count_est")
+    videos = v.groupBy(slice_start("day", first_day(v), days).alias("start"), "video_id").agg(
+        F.collect_set(F.coalesce("tags", F.lit(NO_TAGS))).alias("strings")
+    )
+    carried = F.array_distinct(F.flatten(F.transform("strings", tag_items)))
+    tags = videos.select("start", F.explode(carried).alias("tag"))
+    parts = tags.groupBy("start", (F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(tag, {tracked})").alias("sketch")
+    )
+    merged = parts.groupBy("start").agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    found = F.expr(f"approx_top_k_estimate(sketch, {min(max(n, CANDIDATES), tracked)})")
+    ranked = F.array_sort(F.transform(found, lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("tag"))))
+    return merged.select("start", F.posexplode(F.slice(ranked, 1, n)).alias("place", "top")).select(
+        F.col("start").alias("start_date"),
+        (F.col("place") + 1).alias("rank"),
+        F.col("top.tag").alias("tag"),
+        (-F.col("top.less")).alias("count_est"),
+    )
 
 
 def approx_distinct_videos_by_country_month_at(spark: SparkSession, folder: str) -> DataFrame:
