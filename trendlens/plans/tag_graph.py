@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.tags import clean_tag_items
 from trendlens.operators.graph import connected_components, pagerank
+from trendlens.operators.hubs import join_per_key
 from trendlens.plans.group_analytics import tag_pairs
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
@@ -52,7 +53,7 @@ def tag_graph_components(snapshots: DataFrame) -> DataFrame:
     labels = connected_components(tag_nodes(sets), star_edges(sets))
     sets.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    return join_per_key(labels, sizes, "label").select(
         F.col("node").alias("tag"), F.col("label").alias("component"), "component_size"
     )
 
