@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from trendlens.llm import text as tx
 from trendlens.llm.staging import staged
 from trendlens.operators.graph import connected_components
+from trendlens.operators.hubs import join_per_key
 from trendlens.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -145,9 +146,11 @@ def _grouped(marked: DataFrame) -> DataFrame:
     links = staged(linked_fingerprints(nodes.select("fp")), "fingerprint-links")
     ends = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     labels = connected_components(ends, links).withColumnRenamed("node", "fp")
-    labelled = nodes.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
+    labelled = staged(
+        nodes.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp")), "labelled-fingerprints"
+    )
     heads = labelled.groupBy("label").agg(F.min("head").alias("head"))
-    return labelled.drop("head").join(heads, "label").select("fp", "head")
+    return join_per_key(labelled.drop("head"), heads, "label").select("fp", "head")
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -30,5 +30,5 @@ def sent(spark: SparkSession, value: Any) -> Broadcast:
 def received(shared: Broadcast) -> Any:
     """The value from ``sent``, unpickled once in each worker process."""
     if "value" not in shared.value:
-        shared.value["value"] = pickle.loads(shared.value["pickled"])
+        shared.value["value"] = pickle.loads(shared.value.pop("pickled"))
     return shared.value["value"]
