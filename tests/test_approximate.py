@@ -115,3 +115,15 @@ def test_top_tags_stay_within_the_sketchs_error(spark):
     off = 3.5 / places * (sum(frequent.values()) + 4 * 2000)
     assert [r.rank for r in got] == list(range(1, 11)) and {r.tag for r in got} == {f"t{i}" for i in range(10)}
     assert all(abs(r.count_est - frequent[r.tag]) <= off for r in got)
+
+
+def test_a_common_words_titles_are_compared_in_parts(spark):
+    # Made-up word sets that all share one word, listed rarest first.
+    rows = [(f"s{i:04}", 5, word, pos) for i in range(2000) for pos, word in ((1, f"w{i // 2}"), (2, "live"))]
+    prefixes = spark.createDataFrame(rows, "set_id string, n int, word string, pos int").cache()
+    left, right = similarity.split_by_word(prefixes)
+    together = left.unionByName(right).groupBy("word", "part_a", "part_b").count().agg(F.max("count")).first()[0]
+    assert together < 1000
+    assert left.join(right, ["word", "part_a", "part_b"]).where("word = 'live'").count() == 2000 * 2000
+    pairs = {tuple(r) for r in similarity.candidate_pairs(prefixes, 0.8).collect()}
+    assert pairs == {(f"s{i:04}", f"s{i + 1:04}") for i in range(0, 2000, 2)}

@@ -5,9 +5,15 @@ few distinct word sets contain them (rarest first). For a threshold ``t``
 and a set of ``n`` words, two sets with Jaccard similarity at least ``t``
 must share a word among each one's first ``n - ceil(t * n) + 1`` words, and
 their sizes differ by at most the factor ``t``. Candidate pairs come from
-joining those prefixes on the word; each candidate's exact similarity is
-then computed and kept when it reaches ``t``. No candidate is capped or
-sampled, so no qualifying pair is missed.
+joining those prefixes on the word. The word's places in both sets bound what
+they can still share: at the first word they have in common, that word and what
+follows it. Pairs that can't reach ``t`` go before they are compared; the exact
+similarity of the others is computed. No candidate is capped or sampled, so no
+qualifying pair is missed.
+
+A word that very many sets have in their prefix would bring all of them into
+one task. Its sets are dealt into parts instead, and each pair of parts is a
+join key of its own.
 
 Videos with identical word sets are first collapsed to one set, so the join
 runs over distinct sets; the final step expands set pairs to video pairs
@@ -21,6 +27,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.operators.hubs import PART, busy_keys, dealt, join_per_key
 from trendlens.operators.picking import pick_first
 from trendlens.session import written_once
 from trendlens.sources.snapshots import valid_snapshots
@@ -40,6 +47,34 @@ def video_word_sets(snapshots: DataFrame) -> DataFrame:
     return latest.select("video_id", title_words(F.col("title")).alias("words")).filter(F.size("words") > 0)
 
 
+def split_by_word(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join of ``prefixes`` with itself on ``word, part_a, part_b``, in which each pair meets once."""
+    busy = busy_keys(prefixes, "word")
+    parts = dealt(prefixes, busy, "word").join(F.broadcast(busy), "word", "left")
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))
+    columns = ["word", "set_id", "n", "pos"]
+    return (
+        parts.select(*columns, F.col(PART).alias("part_a"), others.alias("part_b")),
+        parts.select(*columns, others.alias("part_a"), F.col(PART).alias("part_b")),
+    )
+
+
+def candidate_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """``set_a, set_b``: sets that share a prefix word and may reach ``threshold``, by their sizes and the word's places."""
+    a, b = (side.alias(name) for side, name in zip(split_by_word(prefixes), "ab", strict=True))
+    together = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("word", "part_a", "part_b")]
+    n, other = F.col("a.n"), F.col("b.n")
+    still_shared = 1 + F.least(n - F.col("a.pos"), other - F.col("b.pos"))
+    needed = (n + other) * F.lit(threshold / (1 + threshold)) - F.lit(1e-9)
+    return (
+        a.join(b, together)
+        .filter((F.col("a.set_id") < F.col("b.set_id")) & (F.least(n, other) >= F.greatest(n, other) * threshold - 1e-9))
+        .filter(still_shared >= needed)
+        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
+        .distinct()
+    )
+
+
 def near_duplicate_titles(snapshots: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs ``video_a < video_b`` with title-word Jaccard similarity at least ``threshold``."""
     videos = written_once(video_word_sets(snapshots))
@@ -53,33 +88,16 @@ def near_duplicate_titles(snapshots: DataFrame, threshold: float = 0.8) -> DataF
     ordered = tokens.join(frequency, "word").withColumn(
         "pos", F.row_number().over(Window.partitionBy("set_id").orderBy("df", "word"))
     )
-    prefixes = ordered.filter(F.col("pos") <= prefix_len).select("set_id", "n", "word")
-
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    candidates = (
-        a.join(b, F.col("a.word") == F.col("b.word"))
-        .filter(
-            (F.col("a.set_id") < F.col("b.set_id"))
-            & (F.col("b.n") >= F.col("a.n") * F.lit(threshold) - F.lit(1e-9))
-            & (F.col("a.n") >= F.col("b.n") * F.lit(threshold) - F.lit(1e-9))
-        )
-        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
-        .distinct()
-    )
+    prefixes = written_once(ordered.filter(F.col("pos") <= prefix_len).select("set_id", "n", "word", "pos"))
+    candidates = written_once(candidate_pairs(prefixes, threshold))
     words_a = sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("words_a"))
     words_b = sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("words_b"))
-    similar_sets = (
-        candidates.join(words_a, "set_a")
-        .join(words_b, "set_b")
-        .select(
-            "set_a",
-            "set_b",
-            (
-                F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))
-            ).alias("similarity"),
-        )
-        .filter(F.col("similarity") >= F.lit(threshold))
-    )
+    compared = join_per_key(join_per_key(candidates, words_a, "set_a"), words_b, "set_b")
+    similar_sets = compared.select(
+        "set_a",
+        "set_b",
+        (F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))).alias("similarity"),
+    ).filter(F.col("similarity") >= F.lit(threshold))
     members = videos.join(sets.select("words", "set_id"), "words").select("video_id", "set_id")
     across = (
         similar_sets.join(members.select(F.col("set_id").alias("set_a"), F.col("video_id").alias("va")), "set_a")
