@@ -4,10 +4,12 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlens.plans import all_reports as ar
 from trendlens.plans import reports_coded as rc
 from trendlens.plans import reports_documented as rd
+from trendlens.sinks import json_report
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -81,3 +83,41 @@ def test_reports_parse_no_dates_again_after_validation(spark, data_dir):
     for spec in ar.AS_CODED + ar.AS_DOCUMENTED:
         plan = spec.build(validated, category_lists)._jdf.queryExecution().optimizedPlan().toString()
         assert "RLIKE ^[0-9]{2}" not in plan, spec.file_name
+
+
+class JoiningStorage:
+    """The local file system with joining of files added, which HDFS has by itself."""
+
+    def __init__(self, fs):
+        self.fs, self.joined = fs, []
+
+    def __getattr__(self, name):
+        return getattr(self.fs, name)
+
+    def hasPathCapability(self, path, capability):
+        return capability == json_report.CAN_JOIN
+
+    def concat(self, target, sources):
+        self.joined = [s.toUri().getPath() for s in sources]
+        path = target.toUri().getPath()
+        os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+        with open(path, "ab") as document:
+            for source in self.joined:
+                with open(source, "rb") as part:
+                    document.write(part.read())
+
+
+@pytest.mark.parametrize("n", [0, 1, 5000])
+def test_storage_joins_the_parts_of_a_document(spark, scratch, monkeypatch, n):
+    records = spark.range(n).select("id", F.lit(None).cast("string").alias("nothing"), F.lit("é").alias("text"))
+    plain, joined = os.path.join(scratch, "plain.json"), os.path.join(scratch, "joined.json")
+    json_report.write_json_document(records.repartition(7), "rows", [F.desc("id")], plain)
+    storage = []
+    usual = json_report._filesystem
+    monkeypatch.setattr(json_report, "_filesystem", lambda *a: storage.append(JoiningStorage(usual(*a))) or storage[0])
+    json_report.write_json_document(records.repartition(7), "rows", [F.desc("id")], joined)
+    with open(plain, encoding="utf-8") as a, open(joined, encoding="utf-8") as b:
+        text = a.read()
+        assert text == b.read()
+    assert json.loads(text) == {"rows": [{"id": i, "nothing": None, "text": "é"} for i in reversed(range(n))]}
+    assert storage[0].joined and sorted(f for f in os.listdir(scratch) if f[0] != ".") == ["joined.json", "plain.json"]

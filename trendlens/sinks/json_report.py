@@ -2,9 +2,11 @@
 
 Records are rendered to JSON text on the executors with ``to_json`` (nulls
 kept, non-ASCII text unescaped) and written in order as parts of a few files
-in parallel, one line per record, each led by a comma. The parts are then
-streamed one after another into the document, between an opening and a
-closing line; no task and no row ever holds more than its share of records.
+in parallel, one line per record, each but the first led by a comma. Where the
+storage can join files, as HDFS can, it makes the document of those parts, and
+only the opening and closing lines come from the driver. Elsewhere the parts
+are streamed one after another into the document. No task and no row ever holds
+more than its share of records.
 
 The finished file replaces any earlier file of the same name. The staging
 folder beside it is made and removed in the same call.
@@ -15,11 +17,20 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: What Hadoop calls a storage's ability to join files.
+CAN_JOIN = "fs.capability.paths.concat"
+
+
+def _filesystem(spark: SparkSession, path: Any) -> Any:
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_json_document(
     records: DataFrame, key: str, order: Sequence[Column], path: str, fields: Sequence[str] | None = None
 ) -> None:
@@ -30,27 +41,58 @@ def write_json_document(
     """
     spark = records.sparkSession
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    staging = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_staging-{uuid.uuid4().hex}")
+    to_path = jvm.org.apache.hadoop.fs.Path
+    target = to_path(path)
+    fs = _filesystem(spark, target)
+    staging = to_path(target.getParent(), f"_staging-{uuid.uuid4().hex}")
     body = F.to_json(F.struct(*(fields or records.columns)), {"ignoreNullFields": "false"})
-    lines = records.orderBy(*order).select(F.concat(F.lit(","), body).alias("line"))
-    lines.write.option("lineSep", "\n").text(staging.toString())
+    comma = F.when(F.monotonically_increasing_id() == 0, "").otherwise(",")
+    records.orderBy(*order).select(F.concat(comma, body).alias("line")).write.option("lineSep", "\n").text(staging.toString())
 
-    parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-") and s.getLen()]
-    document = fs.create(target, True)
+    found = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-") and s.getLen()]
+    parts = sorted(found, key=lambda part: int(part.getName().split("-")[1]))
+    joins = fs.hasPathCapability(staging, CAN_JOIN)
+    started = to_path(staging, "document")
+    document = fs.create(started)
     document.write((_opening(key) + "\n").encode())
-    for i, part in enumerate(sorted(parts, key=lambda part: int(part.getName().split("-")[1]))):
-        lines_in = fs.open(part)
-        if i == 0:
-            lines_in.read()  # the first record has no comma before it
-        jvm.org.apache.hadoop.io.IOUtils.copyBytes(lines_in, document, conf, False)
-        lines_in.close()
-    document.write(b"]}\n")
-    document.close()
+
+    def copy(part: Any, without_comma: bool = False) -> None:
+        lines = fs.open(part)
+        if without_comma:
+            lines.read()
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(lines, document, conf, False)
+        lines.close()
+
+    if parts and _first_byte(fs, parts[0]) == b",":  # the first task had no records
+        copy(parts.pop(0), without_comma=True)
+    if joins:
+        document.close()
+        closing = to_path(staging, "closing")
+        end = fs.create(closing)
+        end.write(b"]}\n")
+        end.close()
+        sources = spark.sparkContext._gateway.new_array(to_path, len(parts) + 1)
+        for i, part in enumerate([*parts, closing]):
+            sources[i] = part
+        fs.concat(started, sources)
+    else:
+        for part in parts:
+            copy(part)
+        document.write(b"]}\n")
+        document.close()
+    fs.delete(target, False)
+    if not fs.rename(started, target):
+        raise OSError(f"could not move the finished document to {path}")
     fs.delete(staging, True)
 
 
+def _first_byte(fs: Any, path: Any) -> bytes:
+    file = fs.open(path)
+    byte = file.read()
+    file.close()
+    return bytes([byte])
+
+
 def _opening(key: str) -> str:
     return "{" + json.dumps(key) + ":["
 
