@@ -49,6 +49,11 @@ def test_documents_match_queries(spark, data_dir, scratch, job, expected):
         assert list(doc) == [key]
         rows = query(spark, folder).collect()
         assert counts[name] == len(doc[key]) == len(rows)
+        if name == "2_weeks.json":  # written in several lines per record
+            order = sorted(rows, key=lambda r: (r.start_date, r.category_id is None, r.category_id))
+            assert doc[key] == [r.asDict() for r in order]
+            with open(os.path.join(scratch, name), encoding="utf-8") as f:
+                assert max(map(len, f)) < 1500
         # Records keep their query's fields, nulls included, in the query's order.
         if rows and "rank" in rows[0].asDict():
             ranked = sorted(rows, key=lambda r: r["rank"])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trendlens.plans import reports_coded as rc
 from trendlens.plans import reports_documented as rd
 from trendlens.session import checkpoint_dir, job_folder
-from trendlens.sinks.json_report import read_record_count, write_json_document
+from trendlens.sinks.json_report import read_record_count, with_long_list, write_json_document, write_json_lines
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -54,6 +54,11 @@ class ReportSpec:
     build: Callable[[DataFrame, DataFrame], DataFrame]
     hidden: tuple[str, ...]
     order: Callable[[], list[Column]]
+    #: For records with a list of ids that grows with the input: the records without it, and its items.
+    parts: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] | None = None
+
+
+LONG_LIST, LONG_LIST_KEYS = "video_ids", ("start_date", "category_id")
 
 
 def _by_rank() -> list[Column]:
@@ -74,7 +79,7 @@ def _by_category() -> list[Column]:
 
 AS_CODED = [
     ReportSpec("1_videos.json", "videos", lambda s, c: rc.top_videos_by_appearances(s), ("rank", "appearances"), _by_rank),
-    ReportSpec("2_weeks.json", "weeks", rc.weekly_category_totals, (), _by_start_category),
+    ReportSpec("2_weeks.json", "weeks", rc.weekly_category_totals, (), _by_start_category, rc.weekly_category_parts),
     ReportSpec("3_month.json", "months", lambda s, c: rc.monthly_top_tags(s), (), _by_start),
     ReportSpec("4_channel.json", "channels", lambda s, c: rc.top_channels_by_views(s), ("rank",), _by_rank),
     ReportSpec("5_channels.json", "channels", lambda s, c: rc.top_channels_by_days(s), ("rank",), _by_rank),
@@ -83,7 +88,7 @@ AS_CODED = [
 
 AS_DOCUMENTED = [
     ReportSpec("1_videos.json", "videos", lambda s, c: rd.top_videos_by_days(s), ("rank", "days"), _by_rank),
-    ReportSpec("2_weeks.json", "weeks", rd.weekly_top_category, (), _by_start),
+    ReportSpec("2_weeks.json", "weeks", rd.weekly_top_category, (), _by_start_category, rd.weekly_top_parts),
     ReportSpec("3_month.json", "months", lambda s, c: rd.period_top_tags(s), (), _by_start),
     ReportSpec("4_channel.json", "channels", lambda s, c: rd.top_channels_by_latest_views(s), ("rank",), _by_rank),
     ReportSpec("5_channels.json", "channels", lambda s, c: rd.top_channels_by_all_days(s), ("rank",), _by_rank),
@@ -106,9 +111,15 @@ def write_reports(
         validated = spark.read.parquet(staging)
 
         def write(spec: ReportSpec) -> None:
+            path = _join(out_dir, spec.file_name)
+            if spec.parts:
+                heads, items = spec.parts(validated, category_lists)
+                lines = with_long_list(heads, LONG_LIST, items, LONG_LIST_KEYS)
+                write_json_lines(lines, spec.key, [*spec.order(), F.asc("piece"), F.asc("item")], path)
+                return
             records = spec.build(validated, category_lists)
             fields = [c for c in records.columns if c not in spec.hidden]
-            write_json_document(records, spec.key, spec.order(), _join(out_dir, spec.file_name), fields)
+            write_json_document(records, spec.key, spec.order(), path, fields)
 
         # The reports are independent once the input is validated: submit them
         # as concurrent jobs so the scheduler can interleave their stages.

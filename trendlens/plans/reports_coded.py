@@ -16,13 +16,14 @@ groups that are then thrown away.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import iso, month_end, month_start, week_start
 from trendlens.functions.ordering import asc, desc_long, sorted_struct_array
 from trendlens.functions.tags import tag_items
 from trendlens.operators.picking import pick_first, rank_rows, top_k, top_k_per_group
+from trendlens.session import written_once
 from trendlens.sources.categories import category_dimension, name_categories
 from trendlens.sources.snapshots import (
     CATEGORY_DIMENSION_SQL,
@@ -142,15 +143,32 @@ def weekly_category_totals(snapshots: DataFrame, category_lists: DataFrame) -> D
     distinct videos, not rows; the repeats are restored in the final list.
     The name comes from the list of the least country in the group.
     """
+    per_video = _week_videos(snapshots)
+    return _named_weeks(
+        per_video, category_lists, _repeat_ids(F.collect_list(F.struct("video_id", "n"))).alias("video_ids")
+    )
+
+
+def weekly_category_parts(snapshots: DataFrame, category_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``weekly_category_totals`` without its lists, and their items: a row for each video of a week and category."""
+    per_video = written_once(_week_videos(snapshots))
+    items = per_video.select(iso("start").alias("start_date"), "category_id", F.col("video_id").alias("item"), "n")
+    return _named_weeks(per_video, category_lists), items
+
+
+def _week_videos(snapshots: DataFrame) -> DataFrame:
     v = valid_snapshots(snapshots).withColumn("start", week_start("day"))
-    per_video = v.groupBy("start", "category_id", "video_id").agg(
+    return v.groupBy("start", "category_id", "video_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("views").alias("views"), F.min("country").alias("country")
     )
+
+
+def _named_weeks(per_video: DataFrame, category_lists: DataFrame, *lists: Column) -> DataFrame:
     groups = per_video.groupBy("start", "category_id").agg(
         F.count(F.lit(1)).alias("number_of_videos"),
         F.sum("views").alias("total_views"),
         F.min("country").alias("country"),
-        F.collect_list(F.struct("video_id", "n")).alias("pairs"),
+        *lists,
     )
     named = name_categories(groups, category_dimension(category_lists))
     return named.select(
@@ -160,7 +178,7 @@ def weekly_category_totals(snapshots: DataFrame, category_lists: DataFrame) -> D
         "category_name",
         "number_of_videos",
         "total_views",
-        _repeat_ids(F.col("pairs")).alias("video_ids"),
+        *(["video_ids"] if lists else []),
     )
 
 

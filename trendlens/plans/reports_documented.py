@@ -26,6 +26,7 @@ from trendlens.functions.ordering import desc_long, sorted_struct_array, tie_bre
 from trendlens.functions.tags import tag_items
 from trendlens.operators.picking import pick_first, rank_rows, top_k, top_k_per_group
 from trendlens.plans.reports_coded import row_tie_break, _channel_day_report, like_ratio
+from trendlens.session import written_once
 from trendlens.sources.categories import category_dimension, name_categories
 from trendlens.sources.snapshots import (
     CATEGORY_DIMENSION_SQL,
@@ -177,18 +178,23 @@ def weekly_winners(gains: DataFrame, dimension: DataFrame, days: int = 7) -> Dat
         F.min("country").alias("country"),
         F.sort_array(F.collect_list("video_id")).alias("video_ids"),
     )
-    winners = top_k_per_group(
-        per_category, ["start"], [F.col("total_views").desc_nulls_last(), F.asc("category_id")], 1, "_w"
-    ).drop("_w")
-    named = name_categories(winners, dimension)
-    return named.select(
+    return _named_winners(_best_per_slice(per_category), dimension, days, "video_ids")
+
+
+def _best_per_slice(totals: DataFrame) -> DataFrame:
+    order = [F.col("total_views").desc_nulls_last(), F.asc("category_id")]
+    return top_k_per_group(totals, ["start"], order, 1, "_w").drop("_w")
+
+
+def _named_winners(winners: DataFrame, dimension: DataFrame, days: int, *lists: str) -> DataFrame:
+    return name_categories(winners, dimension).select(
         iso("start").alias("start_date"),
         iso(F.date_add("start", days - 1)).alias("end_date"),
         "category_id",
         "category_name",
         "number_of_videos",
         "total_views",
-        "video_ids",
+        *lists,
     )
 
 
@@ -210,6 +216,21 @@ def weekly_top_category(
     return weekly_winners(gains, category_dimension(category_lists), days)
 
 
+def weekly_top_parts(snapshots: DataFrame, category_lists: DataFrame, days: int = 7) -> tuple[DataFrame, DataFrame]:
+    """``weekly_top_category`` without its lists, and their items: a row for each counted video of a winner."""
+    v = valid_snapshots(snapshots)
+    gains = slice_gains(v.filter(F.col("category_id").isNotNull()), ["category_id"], anchor_column(v, None), days)
+    counted = written_once(gains)
+    totals = counted.groupBy("start", "category_id").agg(
+        F.count(F.lit(1)).alias("number_of_videos"), F.sum("gain").alias("total_views"), F.min("country").alias("country")
+    )
+    winners = _best_per_slice(totals)
+    # One row per slice: bounded by the calendar, safe to broadcast.
+    won = counted.join(F.broadcast(winners.select("start", "category_id")), ["start", "category_id"])
+    items = won.select(iso("start").alias("start_date"), "category_id", F.col("video_id").alias("item"), F.lit(1).alias("n"))
+    return _named_winners(winners, category_dimension(category_lists), days), items
+
+
 def _slice_gains_sql(keys: str, anchor_sql: str, days: int, extra_filter: str = "TRUE") -> str:
     """Reference SQL (DuckDB) for per-video slice gains as CTEs ``daily`` and ``gains``."""
     return f"""

@@ -17,12 +17,40 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def with_long_list(records: DataFrame, name: str, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lines of records that end in a list too long for one row: ``keys, piece, item, line``.
+
+    ``items`` has a row for each different ``item`` of a record, given by its
+    ``keys``, and how often it comes, ``n``; lists are in the order of items.
+    Records must be few, as they are sent to all executors to mark first items.
+    """
+    def same(a: str, b: str) -> Column:
+        return reduce(lambda x, y: x & y, (F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys))
+
+    firsts = items.groupBy(*keys).agg(F.min("item").alias("first"))
+    marked = items.alias("i").join(F.broadcast(firsts.alias("f")), same("i", "f"))
+    texts = F.to_json(F.array_repeat("item", F.col("n").cast("int")))
+    listed = marked.withColumn("texts", texts).select(
+        *(F.col(f"i.{k}").alias(k) for k in keys), F.lit(1).alias("piece"), "item",
+        F.concat(
+            F.when(F.col("item") == F.col("first"), "").otherwise(","), F.expr("substr(texts, 2, length(texts) - 2)")
+        ).alias("line"),
+    )
+    body = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
+    none = F.lit(None).cast("string").alias("item")
+    opened = F.concat(F.expr("substr(body, 1, length(body) - 1)"), F.lit(f",{json.dumps(name)}:["))
+    heads = records.withColumn("body", body).select(*keys, F.lit(0).alias("piece"), none, opened.alias("line"))
+    ends = records.select(*keys, F.lit(2).alias("piece"), none, F.lit("]}").alias("line"))
+    return heads.unionByName(listed).unionByName(ends)
+
+
 #: What Hadoop calls a storage's ability to join files.
 CAN_JOIN = "fs.capability.paths.concat"
 
@@ -39,15 +67,23 @@ def write_json_document(
     ``fields`` are the record's fields (default: every column); ``order`` may
     use other columns, such as a rank that is not written.
     """
-    spark = records.sparkSession
+    body = F.to_json(F.struct(*(fields or records.columns)), {"ignoreNullFields": "false"})
+    write_json_lines(records.withColumn("line", body), key, order, path)
+
+
+def write_json_lines(lines: DataFrame, key: str, order: Sequence[Column], path: str) -> None:
+    """Write JSON text in the column ``line`` as the array of a document; a record may take several lines.
+
+    A record's first line starts with ``{`` and gets a comma before it; the rest are written as they are.
+    """
+    spark = lines.sparkSession
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     to_path = jvm.org.apache.hadoop.fs.Path
     target = to_path(path)
     fs = _filesystem(spark, target)
     staging = to_path(target.getParent(), f"_staging-{uuid.uuid4().hex}")
-    body = F.to_json(F.struct(*(fields or records.columns)), {"ignoreNullFields": "false"})
-    comma = F.when(F.monotonically_increasing_id() == 0, "").otherwise(",")
-    records.orderBy(*order).select(F.concat(comma, body).alias("line")).write.option("lineSep", "\n").text(staging.toString())
+    follows = F.col("line").startswith("{") & (F.monotonically_increasing_id() > 0)
+    lines.orderBy(*order).select(F.concat(F.when(follows, ",").otherwise(""), "line").alias("line")).write.option("lineSep", "\n").text(staging.toString())
 
     found = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-") and s.getLen()]
     parts = sorted(found, key=lambda part: int(part.getName().split("-")[1]))
@@ -57,11 +93,11 @@ def write_json_document(
     document.write((_opening(key) + "\n").encode())
 
     def copy(part: Any, without_comma: bool = False) -> None:
-        lines = fs.open(part)
+        text = fs.open(part)
         if without_comma:
-            lines.read()
-        jvm.org.apache.hadoop.io.IOUtils.copyBytes(lines, document, conf, False)
-        lines.close()
+            text.read()
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(text, document, conf, False)
+        text.close()
 
     if parts and _first_byte(fs, parts[0]) == b",":  # the first task had no records
         copy(parts.pop(0), without_comma=True)
@@ -98,6 +134,6 @@ def _opening(key: str) -> str:
 
 
 def read_record_count(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Number of records in a written document, read back from the file: its lines but the first and last."""
+    """Number of records in a written document, read back from the file: its lines that begin a record."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.where(~F.col("value").isin(_opening(key), "]}")).agg(F.count(F.lit(1)).alias("records"))
+    return lines.where(F.col("value").rlike(r"\A,?\{") & (F.col("value") != _opening(key))).agg(F.count(F.lit(1)).alias("records"))
