@@ -81,8 +81,7 @@ def write_archive(pages: DataFrame, folder: str, captured_at: str = "1970-01-01T
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``header, payload`` of each record in an archive; a payload that doesn't match its digest is an error.
 
-    A response is written out as its header followed by its payload, a revisit
-    as its header alone.
+    ``whole_record`` makes WARC records of them.
     """
     intact = F.sha2("payload", 256) == F.col("digest")
     payloads = spark.read.parquet(f"{folder}/payloads").select(
@@ -94,19 +93,32 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/headers").join(payloads, "digest").select("header", "payload")
 
 
+def whole_record() -> Column:
+    """The bytes of a WARC record, from ``header`` and ``payload``; records one after another make a WARC file.
+
+    A response is its header and its payload, a revisit its header alone. Two
+    line breaks end either.
+    """
+    revisit = _stated("WARC-Type", r"(\w+)") == "revisit"
+    return F.concat("header", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")), F.lit(2 * CRLF.encode()))
+
+
+def _stated(name: str, value: str) -> Column:
+    """What the header line ``name`` states, as the group in ``value``; other lines may hold any text."""
+    return F.regexp_extract(F.decode("header", "UTF-8"), rf"(?dm)^{name}: {value}", 1)
+
+
 def described(records: DataFrame) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` as the records themselves state or hold them."""
-    header = F.decode("header", "UTF-8")
-
-    def number(name: str) -> Column:
-        return F.expr(f"try_cast(regexp_extract(head, '{name}: <urn:page:(-?[0-9]*)>', 1) as bigint)")
+    def page(name: str) -> Column:
+        return _stated(name, "<urn:page:(-?[0-9]*)>").try_cast("bigint")
 
-    return records.select(header.alias("head"), "payload").select(
-        number("WARC-Record-ID").alias("page_id"),
+    return records.select(
+        page("WARC-Record-ID").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-        F.regexp_extract("head", r"WARC-Type: (\w+)", 1).alias("record_type"),
-        number("WARC-Refers-To").alias("refers_to"),
+        _stated("WARC-Type", r"(\w+)").alias("record_type"),
+        page("WARC-Refers-To").alias("refers_to"),
     )
 
 
