@@ -54,6 +54,10 @@ def test_documents_match_queries(spark, data_dir, scratch, job, expected):
             assert doc[key] == [r.asDict() for r in order]
             with open(os.path.join(scratch, name), encoding="utf-8") as f:
                 assert max(map(len, f)) < 1500
+        if name == "3_month.json":
+            assert doc[key] == [r.asDict(recursive=True) for r in sorted(rows, key=lambda r: r.start_date)]
+            with open(os.path.join(scratch, name), encoding="utf-8") as f:
+                assert max(map(len, f)) < 1500
         # Records keep their query's fields, nulls included, in the query's order.
         if rows and "rank" in rows[0].asDict():
             ranked = sorted(rows, key=lambda r: r["rank"])

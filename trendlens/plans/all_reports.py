@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from trendlens.plans import reports_coded as rc
 from trendlens.plans import reports_documented as rd
 from trendlens.session import checkpoint_dir, job_folder
-from trendlens.sinks.json_report import read_record_count, with_long_list, write_json_document, write_json_lines
+from trendlens.sinks.json_report import (
+    read_record_count, with_long_list, with_long_lists_within, write_json_document, write_json_lines,
+)
 from trendlens.sources.snapshots import valid_snapshots
 from trendlens.sources.tables import read_table
 
@@ -56,9 +58,22 @@ class ReportSpec:
     order: Callable[[], list[Column]]
     #: For records with a list of ids that grows with the input: the records without it, and its items.
     parts: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] | None = None
+    #: The rendering of those parts as lines of the document, and the lines' order within a record.
+    lines: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    line_order: tuple[str, ...] = ("piece", "item")
 
 
-LONG_LIST, LONG_LIST_KEYS = "video_ids", ("start_date", "category_id")
+def _week_lines(records: DataFrame, items: DataFrame) -> DataFrame:
+    return with_long_list(records, "video_ids", items, ("start_date", "category_id"))
+
+
+def _tag_lines(tags: DataFrame, items: DataFrame) -> DataFrame:
+    return with_long_lists_within(
+        tags, "tags", "video_ids", items, ["start_date"], "tag_rank", ["tag", "number_of_videos"]
+    )
+
+
+TAG_LINE_ORDER = ("tag_rank", "piece", "item")
 
 
 def _by_rank() -> list[Column]:
@@ -79,8 +94,11 @@ def _by_category() -> list[Column]:
 
 AS_CODED = [
     ReportSpec("1_videos.json", "videos", lambda s, c: rc.top_videos_by_appearances(s), ("rank", "appearances"), _by_rank),
-    ReportSpec("2_weeks.json", "weeks", rc.weekly_category_totals, (), _by_start_category, rc.weekly_category_parts),
-    ReportSpec("3_month.json", "months", lambda s, c: rc.monthly_top_tags(s), (), _by_start),
+    ReportSpec("2_weeks.json", "weeks", rc.weekly_category_totals, (), _by_start_category, rc.weekly_category_parts, _week_lines),
+    ReportSpec(
+        "3_month.json", "months", lambda s, c: rc.monthly_top_tags(s), (), _by_start,
+        lambda s, c: rc.monthly_top_tag_parts(s), _tag_lines, TAG_LINE_ORDER,
+    ),
     ReportSpec("4_channel.json", "channels", lambda s, c: rc.top_channels_by_views(s), ("rank",), _by_rank),
     ReportSpec("5_channels.json", "channels", lambda s, c: rc.top_channels_by_days(s), ("rank",), _by_rank),
     ReportSpec("6_videos.json", "categories", rc.category_top_ratio_rows, ("rank",), _by_rank),
@@ -88,8 +106,11 @@ AS_CODED = [
 
 AS_DOCUMENTED = [
     ReportSpec("1_videos.json", "videos", lambda s, c: rd.top_videos_by_days(s), ("rank", "days"), _by_rank),
-    ReportSpec("2_weeks.json", "weeks", rd.weekly_top_category, (), _by_start_category, rd.weekly_top_parts),
-    ReportSpec("3_month.json", "months", lambda s, c: rd.period_top_tags(s), (), _by_start),
+    ReportSpec("2_weeks.json", "weeks", rd.weekly_top_category, (), _by_start_category, rd.weekly_top_parts, _week_lines),
+    ReportSpec(
+        "3_month.json", "months", lambda s, c: rd.period_top_tags(s), (), _by_start,
+        lambda s, c: rd.period_top_tag_parts(s), _tag_lines, TAG_LINE_ORDER,
+    ),
     ReportSpec("4_channel.json", "channels", lambda s, c: rd.top_channels_by_latest_views(s), ("rank",), _by_rank),
     ReportSpec("5_channels.json", "channels", lambda s, c: rd.top_channels_by_all_days(s), ("rank",), _by_rank),
     ReportSpec("6_videos.json", "categories", rd.category_top_ratio_videos, (), _by_category),
@@ -112,10 +133,9 @@ def write_reports(
 
         def write(spec: ReportSpec) -> None:
             path = _join(out_dir, spec.file_name)
-            if spec.parts:
-                heads, items = spec.parts(validated, category_lists)
-                lines = with_long_list(heads, LONG_LIST, items, LONG_LIST_KEYS)
-                write_json_lines(lines, spec.key, [*spec.order(), F.asc("piece"), F.asc("item")], path)
+            if spec.parts and spec.lines:
+                lines = spec.lines(*spec.parts(validated, category_lists))
+                write_json_lines(lines, spec.key, [*spec.order(), *map(F.asc, spec.line_order)], path)
                 return
             records = spec.build(validated, category_lists)
             fields = [c for c in records.columns if c not in spec.hidden]

@@ -207,15 +207,8 @@ def monthly_top_tags(snapshots: DataFrame, n: int = 10) -> DataFrame:
     tag string counted. Counting is a two-level aggregation; video lists are
     gathered only for the month's winning tags.
     """
-    v = valid_snapshots(snapshots)
-    first = pick_first(
-        v, ["video_id"], [F.asc("day"), F.asc("country"), F.asc("ingested_at"), F.col("tags").asc_nulls_last()]
-    ).select("video_id", tag_items("tags").alias("items"))
-    months = v.select("video_id", month_start("day").alias("month")).distinct()
-    occurrences = months.join(first, "video_id").select("month", "video_id", F.explode("items").alias("tag"))
-    per_video = occurrences.groupBy("month", "tag", "video_id").agg(F.count(F.lit(1)).alias("n"))
-    per_tag = per_video.groupBy("month", "tag").agg(F.sum("n").alias("number_of_videos"))
-    winners = top_k_per_group(per_tag, ["month"], [F.desc("number_of_videos"), F.asc("tag")], n, "tag_rank")
+    per_video = _month_tag_videos(snapshots)
+    winners = _top_month_tags(per_video, n)
     # At most n rows per month: bounded by the calendar, safe to broadcast.
     lists = (
         per_video.join(F.broadcast(winners), ["month", "tag"])
@@ -232,6 +225,35 @@ def monthly_top_tags(snapshots: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def monthly_top_tag_parts(snapshots: DataFrame, n: int = 10) -> tuple[DataFrame, DataFrame]:
+    """``monthly_top_tags`` as a row for each tag of a month without its videos, and a row for each of those."""
+    per_video = written_once(_month_tag_videos(snapshots))
+    winners = written_once(_top_month_tags(per_video, n))
+    # At most n rows per month: bounded by the calendar, safe to broadcast.
+    items = per_video.join(F.broadcast(winners), ["month", "tag"]).select(
+        iso("month").alias("start_date"), "tag_rank", F.col("video_id").alias("item"), "n"
+    )
+    return winners.select(
+        iso("month").alias("start_date"), iso(month_end("month")).alias("end_date"), "tag_rank", "tag", "number_of_videos"
+    ), items
+
+
+def _month_tag_videos(snapshots: DataFrame) -> DataFrame:
+    """``month, tag, video_id, n``: how often a video's first row has a tag, for each month that lists the video."""
+    v = valid_snapshots(snapshots)
+    first = pick_first(
+        v, ["video_id"], [F.asc("day"), F.asc("country"), F.asc("ingested_at"), F.col("tags").asc_nulls_last()]
+    ).select("video_id", tag_items("tags").alias("items"))
+    months = v.select("video_id", month_start("day").alias("month")).distinct()
+    occurrences = months.join(first, "video_id").select("month", "video_id", F.explode("items").alias("tag"))
+    return occurrences.groupBy("month", "tag", "video_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _top_month_tags(per_video: DataFrame, n: int) -> DataFrame:
+    per_tag = per_video.groupBy("month", "tag").agg(F.sum("n").alias("number_of_videos"))
+    return top_k_per_group(per_tag, ["month"], [F.desc("number_of_videos"), F.asc("tag")], n, "tag_rank")
+
+
 MONTHLY_TOP_TAGS_SQL = f"""
 WITH {VALID_SNAPSHOTS_SQL},
 first AS (SELECT video_id, tags FROM valid

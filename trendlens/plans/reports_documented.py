@@ -277,10 +277,8 @@ def period_top_tags(
 ) -> DataFrame:
     """Per ``days``-long slice, the ``n`` tags carried by most distinct videos."""
     v = valid_snapshots(snapshots)
-    anchor_col = anchor_column(v, anchor)
-    triples = slice_tag_videos(v, anchor_col, days)
-    per_tag = triples.groupBy("start", "tag").agg(F.count(F.lit(1)).alias("number_of_videos"))
-    winners = top_k_per_group(per_tag, ["start"], [F.desc("number_of_videos"), F.asc("tag")], n, "tag_rank")
+    triples = slice_tag_videos(v, anchor_column(v, anchor), days)
+    winners = _top_slice_tags(triples, n)
     # At most n rows per slice: bounded by the calendar, safe to broadcast.
     lists = (
         triples.join(F.broadcast(winners), ["start", "tag"])
@@ -297,6 +295,28 @@ def period_top_tags(
     )
 
 
+def period_top_tag_parts(
+    snapshots: DataFrame, days: int = 30, n: int = 10, anchor: dt.date | str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``period_top_tags`` as a row for each tag of a slice without its videos, and a row for each of those."""
+    v = valid_snapshots(snapshots)
+    triples = written_once(slice_tag_videos(v, anchor_column(v, anchor), days))
+    winners = written_once(_top_slice_tags(triples, n))
+    # At most n rows per slice: bounded by the calendar, safe to broadcast.
+    items = triples.join(F.broadcast(winners), ["start", "tag"]).select(
+        iso("start").alias("start_date"), "tag_rank", F.col("video_id").alias("item"), F.lit(1).alias("n")
+    )
+    return winners.select(
+        iso("start").alias("start_date"), iso(F.date_add("start", days - 1)).alias("end_date"),
+        "tag_rank", "tag", "number_of_videos",
+    ), items
+
+
+def _top_slice_tags(triples: DataFrame, n: int) -> DataFrame:
+    per_tag = triples.groupBy("start", "tag").agg(F.count(F.lit(1)).alias("number_of_videos"))
+    return top_k_per_group(per_tag, ["start"], [F.desc("number_of_videos"), F.asc("tag")], n, "tag_rank")
+
+
 PERIOD_TOP_TAGS_SQL = f"""
 WITH {VALID_SNAPSHOTS_SQL},
 a AS (SELECT min(day) AS anchor FROM valid),

@@ -20,16 +20,26 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def with_long_list(records: DataFrame, name: str, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_long_list(
+    records: DataFrame,
+    name: str,
+    items: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str] | None = None,
+    before: Column | None = None,
+    after: Column | None = None,
+) -> DataFrame:
     """Lines of records that end in a list too long for one row: ``keys, piece, item, line``.
 
     ``items`` has a row for each different ``item`` of a record, given by its
     ``keys``, and how often it comes, ``n``; lists are in the order of items.
     Records must be few, as they are sent to all executors to mark first items.
+    ``fields`` are the record's other fields (default: every column); ``before``
+    and ``after`` are text around a record, such as that of a record it lies in.
     """
     def same(a: str, b: str) -> Column:
         return reduce(lambda x, y: x & y, (F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys))
@@ -43,14 +53,38 @@ def with_long_list(records: DataFrame, name: str, items: DataFrame, keys: Sequen
             F.when(F.col("item") == F.col("first"), "").otherwise(","), F.expr("substr(texts, 2, length(texts) - 2)")
         ).alias("line"),
     )
-    body = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
+    body = F.to_json(F.struct(*(fields or records.columns)), {"ignoreNullFields": "false"})
     none = F.lit(None).cast("string").alias("item")
-    opened = F.concat(F.expr("substr(body, 1, length(body) - 1)"), F.lit(f",{json.dumps(name)}:["))
+    nothing = F.lit("")
+    opened = F.concat(
+        nothing if before is None else before, F.expr("substr(body, 1, length(body) - 1)"), F.lit(f",{json.dumps(name)}:[")
+    )
+    closed = F.concat(F.lit("]}"), nothing if after is None else after)
     heads = records.withColumn("body", body).select(*keys, F.lit(0).alias("piece"), none, opened.alias("line"))
-    ends = records.select(*keys, F.lit(2).alias("piece"), none, F.lit("]}").alias("line"))
+    ends = records.select(*keys, F.lit(2).alias("piece"), none, closed.alias("line"))
     return heads.unionByName(listed).unionByName(ends)
 
 
+def with_long_lists_within(
+    groups: DataFrame, outer: str, name: str, items: DataFrame, keys: Sequence[str], rank: str, fields: Sequence[str]
+) -> DataFrame:
+    """Lines of records that hold a list ``outer`` of records, each with a long list: ``keys, rank, piece, item, line``.
+
+    ``groups`` has a row for each inner record: its ``fields``, its ``rank``
+    from 1 in the outer record, and the outer record's own columns, among them
+    ``keys``. ``items`` are as in ``with_long_list``, by ``keys`` and ``rank``.
+    """
+    own = [c for c in groups.columns if c not in (rank, *fields)]
+    head = F.to_json(F.struct(*own), {"ignoreNullFields": "false"})
+    opening = F.concat(F.substr(head, F.lit(1), F.length(head) - 1), F.lit(f",{json.dumps(outer)}:["))
+    last = F.col(rank) == F.max(rank).over(Window.partitionBy(*keys))
+    # A space leads the other inner records, as a line that starts with a comma and a brace begins an outer one.
+    return with_long_list(
+        groups.withColumn("is_last", last), name, items, [*keys, rank], fields,
+        F.when(F.col(rank) == 1, opening).otherwise(" ,"), F.when(F.col("is_last"), "]}").otherwise(""),
+    )
+
+
 #: What Hadoop calls a storage's ability to join files.
 CAN_JOIN = "fs.capability.paths.concat"
 
