@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from math import log10
@@ -179,13 +180,42 @@ def test_token_ids_of_texts_that_mix_white_space():
 def test_rules_and_tagger_for_personal_data(spark, none):
     # Addresses and numbers are made up.
     text = "é ann@mail.example.com or 10.0.0.1, 4111 1111 1111 1111; +1 (555) 555-0100, 999.1.1.1 a@b"
-    docs = spark.createDataFrame([(i, text if i % 2 else None) for i in range(20)], "doc_id long, text string")
-    found = docs.select("doc_id", pii.finder(docs).alias("f")).collect()
-    ruled = {r.doc_id: [s.kind for s in r.f if s.by_rule] for r in found}
-    assert ruled[1] == ["email", "ip", "card", "phone"] and ruled[0] == []
+    plain = [f"The {_text(i, 9)} of {1900 + i} had {i} parts and {_text(i + 50, 9)}" for i in range(40)]
+    late = "please call me soon on the usual office number (555) 555-0100 and ask"
+    texts = [text, None, "", late, late, *plain]
+    docs = spark.createDataFrame([(i if i else None, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, found int, start int")
+    found = {r.doc_id: r.f for r in docs.select("doc_id", pii.finder(docs).alias("f")).collect()}
+    assert [s.kind for s in found[None] if s.by_rule] == ["email", "ip", "card", "phone"]
+    assert found[1] == found[2] == [] and not any(s.by_rule for s in found[3])
+    # The number begins 47 characters into the text, so it runs past the end of the first window's middle.
+    assert [(s.kind, late[s.start : s.end]) for s in found[3]] == [("phone", "(555) 555-0100")] and found[4] == found[3]
+    assert sum(bool(found[i + 5]) for i in range(40)) <= 2
     assert none.select(pii.finder(none)).count() == 0
 
 
+def test_rules_for_personal_data_equal_plain_patterns():
+    patterns = [
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
+    ]
+
+    def right(kind, match):
+        digits = [int(c) for c in match if c.isdigit()]
+        if kind == 2:
+            doubled = [d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return all(int(p) <= 255 for p in match.split(".")) if kind == 1 else 9 <= len(digits) <= 15
+
+    rng = random.Random(8)
+    for _ in range(20000):
+        text = "".join(rng.choices("0123456789.-+@ (a", weights=[3] * 10 + [9, 4, 3, 3, 4, 1, 4], k=rng.randint(1, 60)))
+        wanted = sorted(
+            (m.start(), k, m.end()) for k, p in enumerate(patterns) for m in re.finditer(p, text)
+            if k == 0 or right(k, m[0])
+        )
+        assert pii.rule_spans(text) == wanted, text
+
+
 def test_license_notice_with_words_changed(spark):
     docs = spark.createDataFrame(
         [(1, "É x. Licensed under the Apache license - version 2.0!"), (2, None), (3, "licensed under the bridge")], "doc_id long, text string"
