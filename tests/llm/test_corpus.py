@@ -224,6 +224,31 @@ def test_license_notice_with_words_changed(spark):
     assert [(n.license, n.coverage, n.start) for n in found[1]] == [("Apache-2.0", 1.0, 5)] and not found[2] and not found[3]
 
 
+def test_related_licenses_get_their_own_names(spark, none):
+    wanted = {
+        "code licensed under the GNU General Public License, version 2 only": ["GPL-2.0"],
+        "It is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Licensed under CC BY 3.0": ["CC-BY-3.0"], "photo licensed under CC BY-NC-SA 2.5, 2009": ["CC-BY-NC-SA-2.5"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"], "SPDX-License-Identifier: AGPL-3.0-or-later": ["AGPL-3.0-or-later"],
+        "Licensed under CC BY 7.0": [], "licensed under the Apache License": [], "": [],
+    }
+    docs = spark.createDataFrame([(1, t, "x", 5) for t in [*wanted, *wanted]], "doc_id long, text string, license string, start int")
+    found = docs.select("text", licenses.notices(spark).alias("n")).collect()
+    assert len(found) == 2 * len(wanted) and all([n.license for n in r.n] == wanted[r.text] for r in found)
+    assert none.select(licenses.notices(spark)).count() == 0
+
+
+def test_alignment_in_a_band_equals_the_whole_table():
+    rng = np.random.default_rng(3)
+    for _ in range(500):
+        template, words = rng.integers(0, 6, rng.integers(1, 8)), rng.integers(0, 6, rng.integers(0, 9))
+        table = np.zeros((len(template) + 1, len(words) + 1), int)
+        for i, a in enumerate(template):
+            for j, b in enumerate(words):
+                table[i + 1, j + 1] = max(table[i, j + 1], table[i + 1, j], table[i, j] + (a == b))
+        assert licenses.aligned(template, words, 0)[0] == table[-1, -1]
+
+
 @pytest.mark.parametrize("bits", [21, 3])
 def test_word_scores_equal_the_formula(docs, rows, none, bits, monkeypatch):
     monkeypatch.setattr(suffix_tree, "TABLE_BITS", bits)
