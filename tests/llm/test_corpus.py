@@ -59,6 +59,12 @@ def test_ablation_counts_what_only_one_rule_rejects(docs):
     assert found["few_words"].only_this == sum(b == 1 for b in bits) > 0
 
 
+def test_a_written_ledger_serves_policies_without_the_texts(docs):
+    entries = quality.written_ledger(docs)
+    assert "ArrowEvalPython" not in quality.ablation(entries)._jdf.queryExecution().toString()
+    assert Counter(map(str, entries.collect())) == Counter(map(str, quality.ledger(docs).collect()))
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows, none, monkeypatch):
     def fingerprint(text):
         w = _words(text)
@@ -108,6 +114,22 @@ def test_mix_meets_targets_and_never_repeats_too_often(docs, none):
     assert mixed.columns == docs.columns and mixing.mix_shares(none).count() == mixing.mixed_documents(none).count() == 0
 
 
+def test_blocks_of_the_mix_hold_their_sources_words(docs, rows, none, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 2000)
+    blocks = mixing.mixed_blocks(docs).collect()
+    assert all(len(b.text.split(" ")) == b.words <= mixing.BLOCK_WORDS for b in blocks) and len({b.shard for b in blocks}) > 3
+    targets = {r.source: r for r in mixing.source_targets(docs.select("source", mixing.word_count("text").alias("size"))).collect()}
+    for source, row in targets.items():
+        own = [b for b in blocks if b.source == source]
+        assert sum(b.words for b in own) == int(row.target + 1e-6)
+        everything = Counter(w for r in rows if r[3] == source for w in (r[1] or "").split())
+        first = Counter(w for b in own if b["pass"] == 0 for w in b.text.split(" "))
+        assert first == everything if row.target >= row.source_size else first <= everything
+    shares = mixing.mix_shares(docs).collect()
+    assert sum(r.taken for r in shares) == sum(b.words for b in blocks) and max(r.n_shards for r in shares) > 3
+    assert mixing.mixed_blocks(none).count() == 0
+
+
 def test_benchmark_items_are_found_in_any_case(spark, none):
     items = spark.createDataFrame([(7, _text(1, 30)), (8, None), (9, "two words"), (None, "")], "item_id long, text string")
     docs = spark.createDataFrame(
@@ -129,6 +151,41 @@ def test_every_item_with_one_word_changed_is_found(spark):
     ]
 
 
+def test_benchmark_matches_equal_all_windows(spark):
+    rng = random.Random(4)
+    items = [(i, _text(i, n)) for i, n in enumerate([1, 3, 5, 12, 20, 20, 45, 45, 60])]
+    items += [(None, items[5][1]), (20, None), (21, " .. "), (22, "la " * 30)]
+    texts = [None, "", "la " * 200, items[6][1], items[6][1].rsplit(" ", 4)[0]]
+    for i in range(120):
+        words = [w for item in rng.sample(items[:9], 2) for w in [*_text(100 + i, 5).split(), *item[1].split()]]
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(len(words))] = "other"
+        texts.append(" ".join(words))
+
+    def shingles(words):
+        size = min(5, len(words))
+        return Counter(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+
+    wanted = {}
+    for doc, text in enumerate(texts):
+        words = (text or "").split()
+        for item, passage in items:
+            of = (passage or "").replace(".", " ").split()
+            size, own = min(len(of), len(words)), shingles(of) if of else None
+            for at in range(len(words) - size + 1) if size and min(size, 5) == min(len(of), 5) else ():
+                found = shingles(words[at : at + size])
+                alike = (found & own).total() / (found | own).total()
+                if alike >= 0.8 and alike > wanted.get((doc, item), (0,))[0]:
+                    wanted[doc, item] = alike, at, size
+    docs = spark.createDataFrame(
+        [(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, item_id long, similarity string"
+    )
+    passages = spark.createDataFrame([*items, items[3]], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): tuple(r[2:]) for r in contamination.contaminated(docs, passages).collect()}
+    assert found == wanted and len(found) > 150
+    assert contamination.without_benchmark(docs, passages).columns == docs.columns
+
+
 def test_archive_gives_back_every_record(spark, scratch):
     page = "<p>" + "é" * 600
     pages = [(1, "u", page), (2, "u", page), (2, "u", page), (3, None, None), (4, "v", "short"), (5, "v", "short"), (None, "w", page)]

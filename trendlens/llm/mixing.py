@@ -15,6 +15,8 @@ cluster.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,7 +127,12 @@ def slots(targets: DataFrame) -> DataFrame:
 
 
 def takes(layout: DataFrame, mix: DataFrame) -> DataFrame:
-    """What the mix takes of documents: ``position, pass, from, words``, a row for each part of a block."""
+    """What the mix takes of documents, a row for each part of a slot.
+
+    ``position, from, words`` name the document, its first word in the part and
+    how many follow; ``shard, source_no, pass, block`` the slot; ``start`` the
+    part's place in its source.
+    """
     block = F.lit(BLOCK_WORDS)
     end = F.col("begin") + F.col("size")
     parts = layout.where("size > 0").select(
@@ -135,22 +142,66 @@ def takes(layout: DataFrame, mix: DataFrame) -> DataFrame:
     start = F.greatest(F.col("begin"), F.col("block") * block)
     stop = F.least(F.col("end"), F.col("block") * block + F.col("words"))
     return parts.join(mix, ["source_no", "block"]).where(stop > start).select(
-        "position", "pass", (start - F.col("begin")).alias("from"), (stop - start).alias("words")
+        "position", (start - F.col("begin")).alias("from"), (stop - start).alias("words"),
+        "shard", "source_no", "pass", "block", start.alias("start"),
     )
 
 
+def word_count(text: str) -> Column:
+    """The number of words in a text column; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def _sized(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     return staged(
-        docs.select("doc_id", "source", size.alias("size"), *columns).withColumn(
+        docs.select("doc_id", "source", word_count("text").alias("size"), *columns).withColumn(
             "position", F.monotonically_increasing_id()
         ),
         "document-sizes",
     )
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if a function inside ``use`` needs it for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _words_of(words: Column, part: Column) -> Column:
+    return F.slice(words, part["from"].cast("int") + 1, part["words"].cast("int"))
+
+
+def mixed_blocks(docs: DataFrame) -> DataFrame:
+    """The mix by output shard: ``shard, source, pass, block, words, text``, a row for each slot.
+
+    ``text`` holds the block's ``words`` words, ``BLOCK_WORDS`` of them but at a
+    source's end, with a space between any two. Documents follow each other
+    within a block and go on in the source's next one.
+    """
+    sizes = _sized(docs, "text")
+    targets = staged(source_targets(sizes.select("source", "size")), "source-targets")
+    layout = laid_out(sizes.drop("text"), targets)
+    slot = ["shard", "source_no", "pass", "block"]
+    chosen = takes(layout, slots(targets)).groupBy("position").agg(
+        F.collect_list(F.struct(*slot, "start", "from", "words")).alias("parts")
+    )
+    texts = _bound(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda words: F.transform(
+        "parts",
+        lambda p: F.struct(
+            *(p[c].alias(c) for c in [*slot, "start", "words"]), F.array_join(_words_of(words, p), " ").alias("text")
+        ),
+    ))
+    ordered = F.array_sort(F.collect_list(F.struct("start", "text")))
+    blocks = sizes.select("position", "source", "text").join(chosen, "position").select("source", F.inline(texts))
+    return blocks.groupBy("source", *slot).agg(
+        F.sum("words").alias("words"), F.array_join(ordered["text"], " ").alias("text")
+    ).select("shard", "source", "pass", "block", "words", "text")
+
+
 def mix_shares(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` for each row of ``docs``: how many of its words the mix takes.
+    """``doc_id, size, source_size, target, taken, n_shards`` for each row of ``docs``.
+
+    ``taken`` is how many of its words the mix takes, ``n_shards`` how many
+    output shards they go to.
 
     A null text has no words, a null source is a source of its own, and ids
     may be null or repeated.
@@ -158,9 +209,11 @@ def mix_shares(docs: DataFrame) -> DataFrame:
     sizes = _sized(docs)
     targets = staged(source_targets(sizes), "source-targets")
     layout = laid_out(sizes, targets)
-    taken = takes(layout, slots(targets)).groupBy("position").agg(F.sum("words").alias("taken"))
+    by_shard = takes(layout, slots(targets)).groupBy("position", "shard").agg(F.sum("words").alias("words"))
+    taken = by_shard.groupBy("position").agg(F.sum("words").alias("taken"), F.count("shard").alias("n_shards"))
     return layout.join(taken, "position", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")
+        "doc_id", "size", "source_size", "target",
+        *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("taken", "n_shards")),
     )
 
 
@@ -178,12 +231,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.struct("from", "words"))).alias("parts")
     )
     words = F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(
-        F.flatten(F.transform("parts", lambda p: F.slice("all_words", p["from"].cast("int") + 1, p["words"].cast("int")))), ""
-    )
+    cut = _bound(words, lambda w: F.array_join(F.flatten(F.transform("parts", lambda p: _words_of(w, p))), ""))
     joined = sizes.select("position", "row", "size").join(chosen, "position").withColumn(
-        "all_words", F.when(F.col("taken") < F.col("size"), words)
-    ).withColumn("new_text", F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("row.text")))
+        "new_text", F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("row.text"))
+    )
     changed = {"text": F.col("new_text"), "n_chars": F.char_length("new_text")}
     return joined.select(*(
         (changed[f.name].cast(f.dataType) if f.name in changed else F.col("row")[f.name]).alias(f.name)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import text as tx
+from trendlens.llm.staging import staged
 from trendlens.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -119,6 +120,11 @@ def ledger(docs: DataFrame) -> DataFrame:
     )
 
 
+def written_ledger(docs: DataFrame) -> DataFrame:
+    """``ledger`` written to the shared folder, so that any number of policies and ablations measure texts once."""
+    return staged(ledger(docs), "quality-ledger")
+
+
 def passes(failed: Column, policy: str = "web", version: int = 1) -> Column:
     return failed.bitwiseAND(F.lit(policy_mask(policy, version))) == 0
 
@@ -151,7 +157,7 @@ def keep_good(docs: DataFrame, policy: str = "web", version: int = 1) -> DataFra
 
 def quality_verdicts_at(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word, symbol and repetition counts, and whether the base and web policies keep it."""
-    entries = ledger(read_table(spark, folder, "documents"))
+    entries = written_ledger(read_table(spark, folder, "documents"))
     return entries.select(
         "doc_id",
         *(f"measured.{m}" for m in MEASURES[:5]),
