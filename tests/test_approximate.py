@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 import re
 
 import pandas as pd
@@ -127,3 +128,22 @@ def test_a_common_words_titles_are_compared_in_parts(spark):
     assert left.join(right, ["word", "part_a", "part_b"]).where("word = 'live'").count() == 2000 * 2000
     pairs = {tuple(r) for r in similarity.candidate_pairs(prefixes, 0.8).collect()}
     assert pairs == {(f"s{i:04}", f"s{i + 1:04}") for i in range(0, 2000, 2)}
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.8])
+def test_titles_that_only_share_common_words_are_not_compared(spark, threshold):
+    # Made-up word sets of 1 to 8 out of 40 words, each also without its last word: most share words, few are alike.
+    draw = random.Random(7)
+    drawn = [draw.sample([f"w{i}" for i in range(40)], 1 + i % 8) for i in range(400)]
+    sets = sorted({tuple(sorted(s)) for words in drawn for s in (words, words[:-1]) if s})
+    rows = [(f"s{i:03}", len(words), list(words)) for i, words in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "set_id string, n int, words array<string>")
+    alike = {
+        (a, b) for (a, _, x), (b, _, y) in itertools.combinations(rows, 2)
+        if len({*x} & {*y}) >= threshold * len({*x} | {*y})
+    }
+    prefixes = similarity.prefix_keys(frame, threshold).cache()
+    found = {tuple(r) for r in similarity.candidate_pairs(prefixes, threshold).collect()}
+    assert alike and alike <= found
+    if threshold == 0.8:
+        assert len(found) < 1.5 * len(alike)
