@@ -234,6 +234,46 @@ def test_token_ids_of_texts_that_mix_white_space():
     assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, tokens.END_ID] for t in texts]
 
 
+def _encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY), encoding="utf-8") as file:
+        return tokens.Encoder(file.read())
+
+
+def test_token_ids_of_texts_that_mix_letters_marks_and_wide_spaces(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 2000)  # so that words are forgotten in between
+    encoder, rng = _encoder(), random.Random(5)
+    pieces = [*"abst1.,-'\"é—’\u3000\u00a0\u0085\x1c中٣\u0301 \n ", "'s", "'ll", " the", "<|endoftext|>", " <|endoftext|> "]
+    for _ in range(8):
+        texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(1000)]
+        ids, lengths = encoder.encode(texts)
+        found = [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+        assert found == [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, tokens.END_ID] for t in texts]
+
+
+def test_known_words_are_not_encoded_again_for_the_marks_after_them(monkeypatch):
+    encoder, given = _encoder(), []
+
+    class Listening:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    plain, encoder.tokenizer = encoder.tokenizer, Listening()
+    encoder.encode(["so one two three four"])
+    given.clear()
+    encoder.encode(["so one, two; three: four."])
+    assert sorted("".join(given)) == sorted(",;:.")
+    # Words in use stay known when others are forgotten, whenever they were first met.
+    monkeypatch.setattr(tokens, "REMEMBERED", 20)
+    encoder.encode(["so " + " ".join(f"x{i}y" for i in range(30)) + " late"])
+    monkeypatch.setattr(tokens, "REMEMBERED", 1000)
+    encoder.encode(["so late"])
+    monkeypatch.setattr(tokens, "REMEMBERED", 20)
+    given.clear()
+    encoder.encode(["so late"])
+    assert not "".join(given)
+
+
 def test_rules_and_tagger_for_personal_data(spark, none):
     # Addresses and numbers are made up.
     text = "é ann@mail.example.com or 10.0.0.1, 4111 1111 1111 1111; +1 (555) 555-0100, 999.1.1.1 a@b"

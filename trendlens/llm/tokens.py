@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import os
-import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -32,8 +32,10 @@ SHARD_TOKENS = 1 << 22
 #: Words whose ids are remembered at once.
 REMEMBERED = 3 << 18
 TEXTS_AT_ONCE = 1024
-#: Cuts a text only between a visible character and a plain space or line break, where the vocabulary's own split always cuts.
-CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: Bits of the two kinds of places where texts are cut.
+BLANK, MARK = 1, 2
+#: The bytes of white space beyond ASCII, as numbers.
+WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in range(128, 0x3001) if chr(c).isspace()]
 
 SHARD_SCHEMA = "part long, piece long, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, matrix binary"
 
@@ -41,28 +43,18 @@ SHARD_SCHEMA = "part long, piece long, n_tokens long, doc_ids array<bigint>, doc
 class Codes(dict):
     """Numbers words in order of appearance."""
 
-    def __missing__(self, key: str) -> int:
+    def __missing__(self, key: bytes) -> int:
         self[key] = code = len(self)
         return code
 
 
-def _cut(text: str) -> list[str]:
-    """A text's chunks, and an empty string for its end.
+class Encoder:
+    """A tokenizer that encodes each different word once.
 
-    A chunk that is a space and a word is given as the word, any other but a
-    line break and a word with a space before it.
+    Texts are cut only where the vocabulary's own split always cuts: between a
+    visible character and a plain space or line break after it, and between an
+    ASCII letter or digit and a punctuation mark after it.
     """
-    if text and " ".join(text.split()) == text.replace("\n", " "):  # one plain separator between any two words, no other space
-        found = text.replace("\n", " \n").split(" ")
-        found[0] = " " + found[0]
-    else:
-        found = [" " + c for c in CHUNK.findall(text)]
-    found.append("")
-    return found
-
-
-class Encoder:
-    """A tokenizer that encodes each different word once."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -72,14 +64,25 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()  # one character for each byte
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.codes = Codes({"": 0})
+        # A cut is where a byte and the byte before it have a bit in common.
+        whole = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.here, self.before = np.zeros(256, np.uint8), np.zeros(256, np.uint8)
+        self.here[list(b" \n")] = BLANK
+        self.here[[ord(c) for c in string.punctuation if c not in whole]] = MARK
+        self.before[[b for b in range(256) if b > 127 or not chr(b).isspace()]] = BLANK
+        self.before[list((string.ascii_letters + string.digits).encode())] |= MARK
+        self.codes = Codes({b"": 0})
         self.ids, self.begin, self.length = np.array([END_ID], np.uint32), np.zeros(1, np.int32), np.ones(1, np.int32)
+        self.uses = np.zeros(1, np.int32)
 
     def _forget(self) -> None:
-        """Keep the half of the words that was met first, among them most of the frequent ones."""
-        self.codes = Codes(itertools.islice(self.codes.items(), REMEMBERED // 2))
-        self.ids, self.length = self._of(np.arange(len(self.codes)))
+        """Keep the half of the words that was met in the most calls, the end of a text (met in all) among them."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: REMEMBERED // 2])
+        words = list(self.codes)
+        self.codes = Codes(zip(map(words.__getitem__, kept.tolist()), range(len(kept)), strict=True))
+        self.ids, self.length = self._of(kept)
         self.begin = np.cumsum(self.length, dtype=np.int32) - self.length
+        self.uses = self.uses[kept]
 
     def _of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words with these codes in turn, and the number of each word's ids."""
@@ -88,42 +91,68 @@ class Encoder:
         places = np.repeat(self.begin[codes] - (ends - lengths), lengths) + np.arange(ends[-1], dtype=np.int32)
         return self.ids[places], lengths
 
+    def _cuts(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Where the bytes of texts that begin at these places are cut within a text."""
+        here = self.here[data]
+        here[begins] = 0
+        at = np.flatnonzero(here)
+        at = at[(here[at] & self.before[data[at - 1]]) > 0]
+        wide = np.flatnonzero(data[at - 1] > 127)
+        last = [data[at[wide] - i].astype(np.int32) for i in (1, 2, 3)]
+        pair = last[1] << 8 | last[0]
+        return np.delete(at, wide[np.isin(pair, WIDE_SPACES) | np.isin(last[2] << 16 | pair, WIDE_SPACES)])
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each with its end, and the number of each text's ids."""
+        """As ``encode_column``, for texts in a list."""
+        return self.encode_column(pa.array(texts, pa.string()))
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (null: empty), each with its end, and the number of each text's ids."""
         if len(self.codes) > REMEMBERED:
             self._forget()
-        known, chunks, first = len(self.codes), [], []
-        for text in texts:
-            first.append(len(chunks))
-            chunks += _cut(text)
-        codes = np.fromiter(map(self.codes.__getitem__, chunks), np.int32, len(chunks))
+        texts = texts.cast(pa.large_string()).fill_null("")
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = data.slice(bounds[0], bounds[-1] - bounds[0]) if data else pa.py_buffer(b"")
+        bounds = bounds - bounds[0]
+        filled = np.diff(bounds) > 0
+        cuts = self._cuts(np.frombuffer(data, np.uint8), bounds[:-1][filled])
+        # An empty word stands for the end of a text.
+        ends = np.sort(np.concatenate([[0], cuts, np.repeat(bounds[1:], filled + 1)]), kind="stable")
+        words = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), data]).dictionary_encode()
+        known = len(self.codes)
+        found = words.dictionary.to_pylist()
+        codes = np.fromiter(map(self.codes.__getitem__, found), np.int32, len(found))
         if len(self.codes) > known:
             self._learn(list(itertools.islice(reversed(self.codes), len(self.codes) - known))[::-1])
-        ids, lengths = self._of(codes)
-        return ids, np.add.reduceat(lengths, first, dtype=np.int64)
+        self.uses[codes] += 1
+        ids, lengths = self._of(codes[words.indices.to_numpy()])
+        each = np.diff(np.searchsorted(cuts, bounds)) + filled + 1
+        return ids, np.add.reduceat(lengths, np.cumsum(each) - each, dtype=np.int64)
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Remember the ids of new chunks, given as ``_cut`` does.
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words.
 
-        Chunks between visible characters are encoded as one text, as their
-        borders hold there too, and the ids are dealt out by the number of
-        bytes that each stands for.
+        Words that begin with a space or line break and end visibly are encoded
+        as one text, as their borders hold there too, and the ids are dealt out
+        by the number of bytes that each stands for.
         """
-        inner = [i for i, c in enumerate(chunks) if c[0] != " "]
-        other = [i for i, c in enumerate(chunks) if c[0] == " "]
-        texts = [c if c[0] == "\n" else " " + c for c in map(chunks.__getitem__, inner)]
+        texts = [w.decode() for w in words]
+        joined = np.array([t[0] in " \n" and not t[-1].isspace() for t in texts])
+        inner, other = np.flatnonzero(joined), np.flatnonzero(~joined)
         first, *rest = (
             np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(
-                ["".join(texts), *(chunks[i][1:] for i in other)], add_special_tokens=False
+                ["".join(map(texts.__getitem__, inner)), *map(texts.__getitem__, other)], add_special_tokens=False
             )
         )
-        ends = np.cumsum(np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts)))
+        ends = np.cumsum(np.fromiter((len(words[i]) for i in inner), np.int64, len(inner)))
         upto = np.searchsorted(np.cumsum(self.token_bytes[first]), ends, "right")
         own = np.concatenate([np.diff(upto, prepend=0), np.array([len(ids) for ids in rest], np.int64)])
-        order = np.argsort(np.array(inner + other))
+        order = np.argsort(np.concatenate([inner, other]))
         begin = len(self.ids) + np.cumsum(own) - own
         self.begin = np.concatenate([self.begin, begin[order].astype(np.int32)])
         self.length = np.concatenate([self.length, own[order].astype(np.int32)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int32)])
         self.ids = np.concatenate([self.ids, first, *rest])
 
 
@@ -146,7 +175,7 @@ def _shards(shared: Broadcast):
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(at, TEXTS_AT_ONCE)
-                found, each = encoder.encode([t or "" for t in some.column("text").to_pylist()])
+                found, each = encoder.encode_column(some.column("text"))
                 names += some.column("doc_id").to_pylist()
                 lengths += each.tolist()
                 ids.append(found)

@@ -32,7 +32,7 @@ class WaveletMatrix:
         for level in range(width):
             ones = (ids >> (width - 1 - level) & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
         return cls(planes, len(ids))
 
     def to_bytes(self) -> bytes:
@@ -57,8 +57,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little").astype(bool)
             above = np.empty_like(values)
-            above[~ones] = values[: self.zeros[level]]
-            above[ones] = values[self.zeros[level] :] | values.dtype.type(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~ones)] = values[: self.zeros[level]]
+            above[np.flatnonzero(ones)] = values[self.zeros[level] :] | values.dtype.type(1 << (len(self.planes) - 1 - level))
             values = above
         return values
 
